@@ -225,14 +225,18 @@ def write_folders(spark: SparkSession, specs: list[FolderSpec], root: str,
         return dict(pool.map(one, specs))
 
 
-def replace_folder(spark: SparkSession, staged: str, target: str, mode: str) -> str | None:
+def replace_folder(spark: SparkSession, staged: str, target: str, mode: str,
+                   aside_dir: str | None = None) -> str | None:
     """Move a completed staged folder to ``target``. With ``mode='overwrite'``
-    an existing target is first moved aside and its new path returned."""
+    an existing target is first moved aside (next to it, or into
+    ``aside_dir``) and its new path returned; it is kept, not deleted."""
     aside = None
     if exists(spark, target):
         if mode != "overwrite":
             raise FileExistsError(f"{target} exists; use mode='overwrite' to replace it")
-        aside = f"{target}.replaced-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:6]}"
+        stamp = f"{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:6]}"
+        name = target.rstrip("/").rsplit("/", 1)[-1]
+        aside = f"{aside_dir.rstrip('/')}/{name}-{stamp}" if aside_dir else f"{target}.replaced-{stamp}"
         rename(spark, target, aside)
     rename(spark, staged, target)
     return aside
