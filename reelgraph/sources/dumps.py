@@ -48,16 +48,31 @@ TSV_FILES = {
 }
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin an under-partitioned scan over the cluster's cores.
+
+    A dump stored as one unsplittable file is scanned by a single task, and
+    every per-row conversion after it would run there too. When the scan
+    has fewer than half ``min_partitions`` (default: the default
+    parallelism) partitions, rows are spread first; column pruning and
+    filters still reach the scan. Large inputs already have many splits and
+    are left alone."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
     """One dump from ``folder``: ``<name>.parquet`` or its ``.tsv`` file."""
     if fmt == "parquet":
-        return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+        return spread(spark.read.parquet(os.path.join(folder, f"{name}.parquet")))
     if fmt == "tsv":
         df = read_tsv(spark, os.path.join(folder, TSV_FILES[name]))
         missing = [c for c in REQUIRED[name] if c not in df.columns]
         if missing:
             raise ValueError(f"{name}: missing required columns {missing}")
-        return df.select(*[c for c in COLUMNS[name] if c in df.columns])
+        return spread(df.select(*[c for c in COLUMNS[name] if c in df.columns]))
     raise ValueError(f"unknown format {fmt!r}")
 
 
