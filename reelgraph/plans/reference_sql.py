@@ -533,6 +533,16 @@ SELECT m.id, released, endDate, isAdult, title, duration,
        CASE WHEN b.id IS NOT NULL THEN b.votes ELSE m.numVotes END AS numVotes
 FROM movies m LEFT JOIN b ON m.id = b.id"""
 
+TITLE_SIMILARITY_BY_CAST = f"""
+WITH {CREDITS_CTE}, {ACTED_CTE},
+size AS (SELECT movie_id, count(*) AS n FROM acted GROUP BY movie_id),
+pairs AS (SELECT a.movie_id AS m, b.movie_id AS o, count(*) AS common
+          FROM acted a JOIN acted b ON a.person_id = b.person_id AND a.movie_id <> b.movie_id GROUP BY 1, 2),
+scored AS (SELECT m, o, common, common / (sm.n + so.n - common) AS jaccard
+           FROM pairs JOIN size sm ON sm.movie_id = m JOIN size so ON so.movie_id = o),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY m ORDER BY jaccard DESC, o) AS rank FROM scored)
+SELECT m AS movie_id, CAST(rank AS INTEGER) AS rank, o AS other_id, common, jaccard FROM ranked WHERE rank <= 5"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "typed_titles": TYPED_TITLES,
@@ -589,4 +599,5 @@ REFERENCE_SQL = {
     "rating_change_events": RATING_CHANGE_EVENTS,
     "rating_update_stream": RATING_UPDATE_STREAM,
     "movie_rating_merge": MOVIE_RATING_MERGE,
+    "title_similarity_by_cast": TITLE_SIMILARITY_BY_CAST,
 }
