@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelgraph.functions import values as V
 from reelgraph.operators.graph import NodeTable, PropertyGraph
-from reelgraph.operators.transforms import malformed_cells, project
+from reelgraph.operators.transforms import malformed_cells, project, with_row_id
 from reelgraph.plans import film
 from reelgraph.sources.dumps import FEED, NAMES, PRINCIPALS, RATINGS, TITLES, load_dumps, read_table
 
@@ -64,13 +64,11 @@ def known_for_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def surrogate_rel_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Row and distinct-id counts of every relationship table, ids generated."""
     d = load_dumps(spark, folder)
-    g = film.film_graph(d)
-    frames = [g.relationships(t).select(F.lit(t).alias("rel_type"), "id") for t in g.rel_types]
-    allrels = frames[0]
-    for f in frames[1:]:
-        allrels = allrels.unionByName(f)
-    return allrels.groupBy("rel_type").agg(F.count(F.lit(1)).alias("rows"),
-                                           F.countDistinct("id").alias("distinct_ids"))
+    # One id generator over all relationship rows: unique overall, hence
+    # unique within each type.
+    rels = with_row_id(film.all_relationships(d), "id")
+    return rels.groupBy("rel_type").agg(F.count(F.lit(1)).alias("rows"),
+                                        F.countDistinct("id").alias("distinct_ids"))
 
 
 def movie_nodes(spark: SparkSession, folder: str) -> DataFrame:

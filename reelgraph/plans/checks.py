@@ -82,8 +82,12 @@ def input_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dangling_rels(spark: SparkSession, folder: str) -> DataFrame:
-    """Relationships whose start or end is not a node id of any label."""
-    return integrity.dangling(film.film_graph(load_dumps(spark, folder), with_ids=False))
+    """Relationships whose start or end is not a node id of any label. All
+    relationship types come from one scan per dump and are checked against
+    the node ids with two joins in total; adaptive execution broadcasts the
+    id side only when its measured size is small."""
+    d = load_dumps(spark, folder)
+    return integrity.rejects_of(integrity.flag_ends(film.all_relationships(d), film.node_ids(d)))
 
 
 def duplicate_nodes(spark: SparkSession, folder: str) -> DataFrame:

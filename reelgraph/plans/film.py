@@ -118,3 +118,21 @@ def film_graph(dumps: FilmDumps, with_ids: bool = True) -> PropertyGraph:
     rels = (in_genre_rels(dumps.titles, with_ids),) + tuple(
         credit_rels(dumps.principals, t, with_id=with_ids) for t in [ACTED_IN] + CREW_TYPES)
     return PropertyGraph(nodes, rels)
+
+
+def all_relationships(dumps: FilmDumps) -> DataFrame:
+    """(rel_type, src, dst) of every relationship of the film graph: genre
+    links from one title scan, all credit types from one credit scan."""
+    genres = genre_names(dumps.titles).select(F.lit(IN_GENRE).alias("rel_type"), V.movie_id("tconst").alias("src"),
+                                             V.java_string_hash("genre").alias("dst"))
+    return genres.unionByName(all_credits(dumps.principals))
+
+
+def node_ids(dumps: FilmDumps) -> DataFrame:
+    """Distinct ids of all film nodes. Movie ids come from the titles alone:
+    the left join with ratings adds rows, never ids."""
+    movies = dumps.titles.select(V.movie_id("tconst").alias("id"))
+    genres = dumps.titles.select(F.explode(V.split_list("genres")).alias("g")).distinct() \
+        .select(V.java_string_hash("g").alias("id"))
+    people = dumps.names.select(V.person_id("nconst").alias("id"))
+    return movies.unionByName(genres).unionByName(people).distinct()

@@ -225,6 +225,57 @@ def write_folders(spark: SparkSession, specs: list[FolderSpec], root: str,
         return dict(pool.map(one, specs))
 
 
+def write_split_folders(df: DataFrame, by: str, headers: dict[str, str], root: str) -> dict[str, int]:
+    """Write several folders with one job: ``df`` holds the header columns of
+    every folder (same layout) plus ``by``, the folder each row belongs to.
+    Rows are written partitioned by ``by``; each partition is then moved to
+    ``root/<folder>`` and given its ``header.csv``. A folder without rows is
+    created empty. Returns the data lines per folder."""
+    spark = df.sparkSession
+    obs = Observation(f"split-rows-{uuid.uuid4().hex[:8]}")
+    counted = df.observe(obs, *[F.count_if(F.col(by) == f).alias(f) for f in headers])
+    tmp = f"{root.rstrip('/')}/_split-{uuid.uuid4().hex[:12]}"
+    (
+        counted.write.mode("error").partitionBy(by)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(tmp)
+    )
+    for folder, header in headers.items():
+        part = f"{tmp}/{by}={folder}"
+        target = f"{root.rstrip('/')}/{folder}"
+        if exists(spark, part):
+            rename(spark, part, target)
+        else:
+            fs, p = _path(spark, target)
+            fs.mkdirs(p)
+        write_text(spark, f"{target}/header.csv", header)
+    remove_own(spark, tmp)
+    return {f: int(obs.get[f]) for f in headers}
+
+
+def write_all(spark: SparkSession, specs: list[FolderSpec], root: str, parallel: int = 4,
+              shared: tuple[DataFrame, list[str]] | None = None) -> dict[str, int]:
+    """Write every folder of ``specs`` under ``root``; the types listed in
+    ``shared`` come from its DataFrame in one partitioned write."""
+    if not shared:
+        return write_folders(spark, specs, root, parallel)
+    df, types = shared
+    own = [s for s in specs if s.folder not in types]
+    headers = {s.folder: s.header for s in specs if s.folder in types}
+    for s in specs:
+        if s.folder in types and s.header != ":START_ID,:END_ID,:TYPE":
+            raise BundleError(f"{s.folder} has properties and cannot share a write")
+    rows = df.select(F.col("src").alias("_src"), F.col("dst").alias("_dst"), F.col("rel_type").alias("_type"),
+                     F.col("rel_type").alias("_folder"))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        split = pool.submit(write_split_folders, rows, "_folder", headers, root)
+        counts = write_folders(spark, own, root, parallel)
+        counts.update(split.result())
+    return counts
+
+
 def replace_folder(spark: SparkSession, staged: str, target: str, mode: str,
                    aside_dir: str | None = None) -> str | None:
     """Move a completed staged folder to ``target``. With ``mode='overwrite'``
@@ -243,13 +294,19 @@ def replace_folder(spark: SparkSession, staged: str, target: str, mode: str,
 
 
 def export_bundle(graph: PropertyGraph, path: str, mode: str = "error",
-                  strip_json_marks: bool = False, parallel: int = 4) -> list[ManifestEntry]:
+                  strip_json_marks: bool = False, parallel: int = 4,
+                  shared: tuple[DataFrame, list[str]] | None = None) -> list[ManifestEntry]:
     """Write all node folders and relationship folders of ``graph`` under
     ``<path>/csv`` and return the loader manifest, one entry per folder.
 
     Everything is checked before the first write. Duplicates and dangling
     relationships are written as they are; clean the graph first if the
-    loader should not see them."""
+    loader should not see them.
+
+    ``shared`` optionally names relationship types without properties that
+    one DataFrame provides together as (src, dst, rel_type) rows; those
+    folders are written by a single partitioned job instead of one scan of
+    the source per type."""
     spark = _spark_of(graph)
     if mode not in ("error", "overwrite"):
         raise ValueError("mode must be 'error' or 'overwrite'")
@@ -259,7 +316,7 @@ def export_bundle(graph: PropertyGraph, path: str, mode: str = "error",
     specs = folder_specs(graph, strip_json_marks)
     staging = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
     try:
-        counts = write_folders(spark, specs, f"{staging}/csv", parallel)
+        counts = write_all(spark, specs, f"{staging}/csv", parallel, shared)
         replace_folder(spark, f"{staging}/csv", target, mode)
     finally:
         remove_own(spark, staging)
