@@ -543,6 +543,18 @@ scored AS (SELECT m, o, common, common / (sm.n + so.n - common) AS jaccard
 ranked AS (SELECT *, row_number() OVER (PARTITION BY m ORDER BY jaccard DESC, o) AS rank FROM scored)
 SELECT m AS movie_id, CAST(rank AS INTEGER) AS rank, o AS other_id, common, jaccard FROM ranked WHERE rank <= 5"""
 
+COSTAR_TRIANGLES = f"""
+WITH {CREDITS_CTE}, {ACTED_CTE},
+e AS (SELECT DISTINCT a.person_id AS x, b.person_id AS y FROM acted a JOIN acted b
+      ON a.movie_id = b.movie_id AND a.person_id < b.person_id),
+nb AS (SELECT x AS u, y AS v FROM e UNION ALL SELECT y, x FROM e),
+deg AS (SELECT u, count(*) AS degree FROM nb GROUP BY u),
+tri AS (SELECT e1.x AS a, e1.y AS b, e2.y AS c FROM e e1 JOIN e e2 ON e1.x = e2.x AND e1.y < e2.y
+        JOIN e e3 ON e3.x = e1.y AND e3.y = e2.y),
+corners AS (SELECT a AS u FROM tri UNION ALL SELECT b FROM tri UNION ALL SELECT c FROM tri)
+SELECT deg.u AS person_id, degree, coalesce(t.n, 0) AS triangles
+FROM deg LEFT JOIN (SELECT u, count(*) AS n FROM corners GROUP BY u) t USING (u)"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "typed_titles": TYPED_TITLES,
@@ -600,4 +612,5 @@ REFERENCE_SQL = {
     "rating_update_stream": RATING_UPDATE_STREAM,
     "movie_rating_merge": MOVIE_RATING_MERGE,
     "title_similarity_by_cast": TITLE_SIMILARITY_BY_CAST,
+    "costar_triangles": COSTAR_TRIANGLES,
 }
