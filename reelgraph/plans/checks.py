@@ -152,3 +152,45 @@ def graph_schema(spark: SparkSession, folder: str) -> DataFrame:
     import type. Derived from the DataFrame schemas; no Spark job."""
     g = film.film_graph(load_dumps(spark, folder))
     return spark.createDataFrame(schema_rows(g), "kind string, name string, property string, type string")
+
+
+def relationship_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per relationship type, what a bulk load will see: rows, distinct
+    start and end ids, parallel rows (copies of an earlier (start, end)
+    pair) and rows whose start or end is no node id. One scan per dump; the
+    per-pair counts combine map-side, so a hot start id costs one partial
+    count per partition."""
+    d = load_dumps(spark, folder)
+    flagged = integrity.flag_ends(film.all_relationships(d), film.node_ids(d))
+    pairs = flagged.groupBy("rel_type", "src", "dst").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.col("_src_ok").isNull().cast("int")).alias("no_src"),
+        F.max(F.col("_dst_ok").isNull().cast("int")).alias("no_dst"))
+    starts = pairs.groupBy("rel_type", "src").agg(F.lit(1).alias("_s")).groupBy("rel_type") \
+        .agg(F.count(F.lit(1)).alias("distinct_starts"))
+    ends = pairs.groupBy("rel_type", "dst").agg(F.lit(1).alias("_e")).groupBy("rel_type") \
+        .agg(F.count(F.lit(1)).alias("distinct_ends"))
+    totals = pairs.groupBy("rel_type").agg(
+        F.sum("n").alias("rows"), F.sum(F.col("n") - 1).alias("parallel"),
+        F.sum(F.when((F.col("no_src") + F.col("no_dst")) > 0, F.col("n")).otherwise(0)).alias("dangling"))
+    return totals.join(starts, "rel_type").join(ends, "rel_type").select(
+        "rel_type", "rows", "distinct_starts", "distinct_ends", "parallel", "dangling")
+
+
+def node_property_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Per label and property, how many node rows there are and how many
+    carry a value, so a load can be checked for unexpectedly empty columns."""
+    g = film.film_graph(load_dumps(spark, folder))
+    frames = []
+    for labels in g.label_sets:
+        df = g.nodes(labels)
+        props = [c for c in df.columns if c != "id"]
+        row = df.agg(F.count(F.lit(1)).alias("rows"), *[F.count(F.col(f"`{c}`")).alias(c) for c in props])
+        frames.append(row.select(
+            F.lit("_".join(labels)).alias("label"), "rows",
+            F.explode(F.array(*[F.struct(F.lit(c).alias("property"), F.col(f"`{c}`").alias("filled"))
+                                for c in props])).alias("p"))
+            .select("label", F.col("p.property").alias("property"), "rows", F.col("p.filled").alias("filled")))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

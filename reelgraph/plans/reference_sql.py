@@ -555,6 +555,26 @@ corners AS (SELECT a AS u FROM tri UNION ALL SELECT b FROM tri UNION ALL SELECT
 SELECT deg.u AS person_id, degree, coalesce(t.n, 0) AS triangles
 FROM deg LEFT JOIN (SELECT u, count(*) AS n FROM corners GROUP BY u) t USING (u)"""
 
+RELATIONSHIP_PROFILE = f"""
+WITH {MOVIES_CTE}, {GENRES_CTE}, {PEOPLE_CTE}, {NODE_IDS_CTE}, {CREDITS_CTE}, {IN_GENRE_CTE}, {RELS_CTE},
+f AS (SELECT r.rel_type, r.src, r.dst, s.id IS NULL OR d.id IS NULL AS dangling
+      FROM rels r LEFT JOIN node_ids s ON r.src = s.id LEFT JOIN node_ids d ON r.dst = d.id)
+SELECT rel_type, count(*) AS rows, count(DISTINCT src) AS distinct_starts, count(DISTINCT dst) AS distinct_ends,
+       count(*) - count(DISTINCT (src, dst)) AS parallel, count(*) FILTER (dangling) AS dangling
+FROM f GROUP BY rel_type"""
+
+NODE_PROPERTY_FILL = f"""
+WITH {MOVIES_CTE}, {GENRES_CTE}, {PEOPLE_CTE}
+SELECT 'Movie' AS label, unnest(['released', 'endDate', 'isAdult', 'title', 'duration', 'averageRating',
+       'numVotes']) AS property, count(*) AS rows,
+       unnest([count(released), count(endDate), count(isAdult), count(title), count(duration),
+               count(averageRating), count(numVotes)]) AS filled FROM movies
+UNION ALL
+SELECT 'Genre', 'name', count(*), count(name) FROM genres
+UNION ALL
+SELECT 'Person', unnest(['birth', 'death', 'name']), count(*), unnest([count(birth), count(death), count(name)])
+FROM people"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "typed_titles": TYPED_TITLES,
@@ -613,4 +633,6 @@ REFERENCE_SQL = {
     "movie_rating_merge": MOVIE_RATING_MERGE,
     "title_similarity_by_cast": TITLE_SIMILARITY_BY_CAST,
     "costar_triangles": COSTAR_TRIANGLES,
+    "relationship_profile": RELATIONSHIP_PROFILE,
+    "node_property_fill": NODE_PROPERTY_FILL,
 }
