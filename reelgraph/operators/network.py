@@ -103,23 +103,22 @@ def bipartite_hops(links: DataFrame, source: int, max_rounds: int = 1000) -> Dat
 
 
 def bipartite_pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-6,
-                       max_rounds: int = 300, extrapolate_every: int = 6) -> DataFrame:
+                       max_rounds: int = 200) -> DataFrame:
     """PageRank of the undirected graph whose vertices are the distinct ends
     of (left, right) links and whose edges are the distinct links.
 
     r(v) = (1 - d)/N + d * sum over neighbours u of r(u)/deg(u), summing to 1.
 
-    Every edge joins a left and a right vertex, so each connected component
-    carries two slow error modes that power iteration damps only by d per
-    round: one for the component's total mass (factor +d) and one for the
-    split of that mass between its sides (factor -d). Both are removed
-    exactly, in all components at once, by the step
-    r' = (r[k+2] - d^2 r[k]) / (1 - d^2), taken every ``extrapolate_every``
-    rounds; the remaining modes decay at the graph's own mixing rate. The
-    start vector already gives each side its fixed-point mass for a
-    connected graph. Iteration stops when no rank moves by more than ``tol``
-    relative to its value. Every round is checkpointed, so the plan never
-    grows and a lost executor recomputes at most one round."""
+    Rather than iterating that map (whose error shrinks by about d per round,
+    and slower on bipartite graphs), the linear system it defines is solved
+    by conjugate gradients: with y = r / sqrt(deg) it reads
+    (I - d S) y = (1-d)/N / sqrt(deg), S = D^-1/2 A D^-1/2 symmetric, and
+    I - d S has eigenvalues in [1 - d, 1 + d], so the number of rounds is
+    bounded by the damping factor alone (about 20 for d = 0.85), whatever
+    the graph's shape. Each round is one join of the edges with the search
+    direction plus an aggregation, checkpointed so plans stay small; the
+    dot products ride along the same jobs as observations. Stops when every
+    residual is below ``tol`` relative to its right-hand side."""
     e = _cut(links.select(F.col("left").alias("u"), F.col("right").alias("v")).distinct())
     both = _cut(e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))))
     deg = both.groupBy("u").agg(F.count(F.lit(1)).alias("deg"))
@@ -132,30 +131,44 @@ def bipartite_pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-
     def side_mass(mine: int, other: int) -> float:
         return base * (mine + damping * other) / (1 - damping * damping)
 
+    # Start from each side's fixed-point mass spread evenly over its vertices.
     start_left = side_mass(n_left, n_right) / max(n_left, 1)
     start_right = side_mass(n_right, n_left) / max(n_right, 1)
-    ranks = _cut(sides.join(deg.withColumnRenamed("u", "id"), "id").select(
-        "id", "deg", F.when(F.col("side") == 0, start_left).otherwise(start_right).alias("r")))
-    history = [ranks]
-    d2 = damping * damping
-    for i in range(1, max_rounds + 1):
-        contrib = both.join(ranks.select(F.col("id").alias("u"), (F.col("r") / F.col("deg")).alias("c")), "u") \
-            .groupBy(F.col("v").alias("id")).agg(F.sum("c").alias("s"))
-        new = ranks.join(contrib, "id").select("id", "deg", (F.lit(base) + damping * F.col("s")).alias("r"),
-                                                 F.col("r").alias("r_prev"))
-        obs = Observation(f"pagerank-{uuid.uuid4().hex[:8]}")
-        new = _cut(new.observe(obs, F.max(F.abs(F.col("r") - F.col("r_prev")) / F.col("r")).alias("delta")))
-        delta = obs.get["delta"]
-        ranks = new.select("id", "deg", "r")
-        history = (history + [ranks])[-3:]
-        if delta is not None and delta < tol:
+    sq = F.sqrt(F.col("deg").cast("double"))
+    v0 = sides.join(deg.withColumnRenamed("u", "id"), "id").select(
+        "id", sq.alias("sq"), (F.lit(base) / sq).alias("c"),
+        (F.when(F.col("side") == 0, start_left).otherwise(start_right) / sq).alias("y"))
+
+    def times_m(state: DataFrame, col: str) -> DataFrame:
+        # state with m = (I - d S) applied to column ``col``.
+        w = state.select(F.col("id").alias("u"), (F.col(col) / F.col("sq")).alias("w"))
+        s_sum = both.join(w, "u").groupBy(F.col("v").alias("id")).agg(F.sum("w").alias("s"))
+        return state.join(s_sum, "id").withColumn(
+            "m", F.col(col) - damping * F.col("s") / F.col("sq")).drop("s")
+
+    first = _cut(times_m(v0, "y"))
+    state = _cut(first.select("id", "sq", "c", "y", (F.col("c") - F.col("m")).alias("r"))
+                 .withColumn("p", F.col("r")))
+    rr = state.agg(F.sum(F.col("r") * F.col("r"))).first()[0]
+    for _ in range(max_rounds):
+        dot = Observation(f"pagerank-pmp-{uuid.uuid4().hex[:8]}")
+        stepped = _cut(times_m(state, "p").observe(dot, F.sum(F.col("p") * F.col("m")).alias("pmp")))
+        pmp = dot.get["pmp"]
+        if not pmp:
+            break
+        alpha = rr / pmp
+        stats = Observation(f"pagerank-rr-{uuid.uuid4().hex[:8]}")
+        moved = stepped.select("id", "sq", "c", (F.col("y") + alpha * F.col("p")).alias("y"),
+                               (F.col("r") - alpha * F.col("m")).alias("r"), "p")
+        moved = _cut(moved.observe(stats, F.sum(F.col("r") * F.col("r")).alias("rr"),
+                                   F.max(F.abs(F.col("r")) / F.col("c")).alias("worst")))
+        rr_new, worst = stats.get["rr"], stats.get["worst"]
+        if worst is None or worst < tol:
+            state = moved
             break
-        if i % extrapolate_every == 0 and len(history) == 3:
-            two_back = history[0].select("id", F.col("r").alias("r0"))
-            ranks = _cut(ranks.join(two_back, "id").select(
-                "id", "deg", ((F.col("r") - d2 * F.col("r0")) / (1 - d2)).alias("r")))
-            history = [ranks]
-    return ranks.select("id", F.col("r").alias("rank"))
+        state = moved.withColumn("p", F.col("r") + (rr_new / rr) * F.col("p"))
+        rr = rr_new
+    return state.select("id", (F.col("y") * F.col("sq")).alias("rank"))
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
