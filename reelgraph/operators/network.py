@@ -4,7 +4,8 @@ Each algorithm is a loop of joins and aggregations over vertex and edge
 tables. Every round's result is checkpointed to the session's shared
 checkpoint folder, which cuts the lineage (so a lost executor recomputes
 at most one round) and keeps plans small. The only values brought to the
-driver are per-round scalars that decide when to stop.
+driver are per-round scalars that decide when to stop, mostly taken as
+observations of the checkpoint job itself rather than by extra jobs.
 
 Hot vertices (a person credited on a large share of all titles) are
 handled by the shape of the computations: per-vertex results are
@@ -46,7 +47,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     each round only relinks vertices to smaller neighbours, and the edge
     set converges to stars centred on each component's minimum in
     O(log^2 n) rounds. Isolated vertices are their own component."""
-    e = _cut(undirected(edges))
+    obs0 = Observation(f"stars-{uuid.uuid4().hex[:8]}")
+    e = _cut(undirected(edges).observe(obs0, F.count(F.lit(1)).alias("n")))
+    edges_now = obs0.get["n"]
     for _ in range(max_rounds):
         # Large star: link every larger neighbour of u to the minimum of u's neighbourhood.
         both = _both_ways(e)
@@ -61,8 +64,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             .unionByName(m2.select(F.col("u").alias("x"), "m")) \
             .select(F.least("x", "m").alias("a"), F.greatest("x", "m").alias("b")) \
             .filter(F.col("a") != F.col("b")).distinct()
-        small = _cut(small)
-        changed = small.exceptAll(e).limit(1).count() > 0 or small.count() != e.count()
+        obs = Observation(f"stars-{uuid.uuid4().hex[:8]}")
+        small = _cut(small.observe(obs, F.count(F.lit(1)).alias("n")))
+        changed = obs.get["n"] != edges_now or small.exceptAll(e).limit(1).count() > 0
+        edges_now = obs.get["n"]
         e = small
         if not changed:
             break
@@ -213,8 +218,10 @@ def core_numbers(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         w = Window.partitionBy("u").orderBy(F.desc("kv")).rowsBetween(Window.unboundedPreceding, 0)
         h = nb.withColumn("ge", F.sum("c").over(w)) \
             .groupBy("u").agg(F.max(F.least(F.col("kv").cast("bigint"), F.col("ge"))).cast("int").alias("h"))
-        new = _cut(est.join(h, "u").select("u", F.least("k", "h").alias("k2"), F.col("k").alias("k1")))
-        changed = new.filter(F.col("k2") != F.col("k1")).limit(1).count() > 0
+        obs = Observation(f"core-{uuid.uuid4().hex[:8]}")
+        new = _cut(est.join(h, "u").select("u", F.least("k", "h").alias("k2"), F.col("k").alias("k1"))
+                   .observe(obs, F.count_if(F.col("k2") != F.col("k1")).alias("changed")))
+        changed = obs.get["changed"] > 0
         est = new.select("u", F.col("k2").alias("k"))
         if not changed:
             break
@@ -241,8 +248,10 @@ def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
         tally = votes.groupBy("u", "label").agg(F.sum("w").alias("score"))
         best = tally.groupBy("u").agg(F.max(F.struct("score", (-F.col("label")).alias("neg"))).alias("b")) \
             .select("u", (-F.col("b.neg")).alias("new"))
-        merged = _cut(labels.join(best, "u").select("u", "label", "new"))
-        changed = merged.filter(F.col("label") != F.col("new")).limit(1).count() > 0
+        obs = Observation(f"labels-{uuid.uuid4().hex[:8]}")
+        merged = _cut(labels.join(best, "u").select("u", "label", "new")
+                      .observe(obs, F.count_if(F.col("label") != F.col("new")).alias("changed")))
+        changed = obs.get["changed"] > 0
         labels = merged.select("u", F.col("new").alias("label"))
         if not changed:
             break
