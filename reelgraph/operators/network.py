@@ -207,24 +207,32 @@ def core_numbers(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """(vertex, core) by iterating the h-index operator from the degrees
     (Lü et al., 2016): a vertex's estimate becomes the largest h such that
     at least h neighbours have estimates of at least h. Estimates only fall
-    and stop at the core numbers. Neighbour estimates are first counted per
-    (vertex, estimate), so a hub's neighbourhood is combined map-side."""
+    and stop at the core numbers.
+
+    Only vertices next to one whose estimate fell in the previous round are
+    recomputed, so late rounds touch a small part of the graph. Neighbour
+    estimates are first counted per (vertex, estimate), so a hub's
+    neighbourhood is combined map-side."""
     e = _cut(undirected(edges))
     both = _cut(_both_ways(e))
     est = _cut(both.groupBy("u").agg(F.count(F.lit(1)).cast("int").alias("k")))
+    changed = est.select("u")
     for _ in range(max_rounds):
-        nb = both.join(est.select(F.col("u").alias("v"), F.col("k").alias("kv")), "v") \
+        affected = both.join(changed.select(F.col("u").alias("v")), "v").select("u").distinct()
+        nb = both.join(affected, "u", "left_semi") \
+            .join(est.select(F.col("u").alias("v"), F.col("k").alias("kv")), "v") \
             .groupBy("u", "kv").agg(F.count(F.lit(1)).alias("c"))
         w = Window.partitionBy("u").orderBy(F.desc("kv")).rowsBetween(Window.unboundedPreceding, 0)
         h = nb.withColumn("ge", F.sum("c").over(w)) \
             .groupBy("u").agg(F.max(F.least(F.col("kv").cast("bigint"), F.col("ge"))).cast("int").alias("h"))
         obs = Observation(f"core-{uuid.uuid4().hex[:8]}")
-        new = _cut(est.join(h, "u").select("u", F.least("k", "h").alias("k2"), F.col("k").alias("k1"))
+        new = _cut(est.join(h, "u", "left")
+                   .select("u", F.least("k", F.coalesce("h", "k")).alias("k2"), F.col("k").alias("k1"))
                    .observe(obs, F.count_if(F.col("k2") != F.col("k1")).alias("changed")))
-        changed = obs.get["changed"] > 0
         est = new.select("u", F.col("k2").alias("k"))
-        if not changed:
+        if obs.get["changed"] == 0:
             break
+        changed = new.filter(F.col("k2") != F.col("k1")).select("u")
     return est.select(F.col("u").alias("vertex"), F.col("k").alias("core"))
 
 
