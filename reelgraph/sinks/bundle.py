@@ -293,6 +293,22 @@ def replace_folder(spark: SparkSession, staged: str, target: str, mode: str,
     return aside
 
 
+def export_nodes(graph: PropertyGraph, root: str, strip_json_marks: bool = False,
+                 parallel: int = 4) -> dict[str, int]:
+    """Write one folder per label set of ``graph`` directly under ``root``
+    (no staging); returns the data lines per folder."""
+    specs = [s for s in folder_specs(graph, strip_json_marks) if s.kind == "nodes"]
+    return write_folders(_spark_of(graph), specs, root, parallel)
+
+
+def export_rels(graph: PropertyGraph, root: str, strip_json_marks: bool = False,
+                parallel: int = 4) -> dict[str, int]:
+    """Write one folder per relationship type of ``graph`` directly under
+    ``root`` (no staging); returns the data lines per folder."""
+    specs = [s for s in folder_specs(graph, strip_json_marks) if s.kind == "relationships"]
+    return write_folders(_spark_of(graph), specs, root, parallel)
+
+
 def export_bundle(graph: PropertyGraph, path: str, mode: str = "error",
                   strip_json_marks: bool = False, parallel: int = 4,
                   shared: tuple[DataFrame, list[str]] | None = None) -> list[ManifestEntry]:

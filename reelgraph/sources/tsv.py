@@ -20,18 +20,20 @@ def read_tsv(
     path: str,
     columns: Sequence[str] | None = None,
     quote: str = "",
+    infer: bool = False,
 ) -> DataFrame:
     """Read a tab-separated file (or folder of files) with a header line.
 
     Columns are chosen by name, so extra columns in the file are ignored and
     their order does not matter; a missing column fails at analysis time. An
     empty field comes back as null. ``quote='"'`` restores CSV quoting for
-    files that really use it.
+    files that really use it; ``infer=True`` infers column types (an extra
+    pass over the file, and ``007`` becomes ``7``).
     """
     df = (
         spark.read.option("sep", "\t")
         .option("header", True)
-        .option("inferSchema", False)
+        .option("inferSchema", infer)
         .option("quote", quote)
         .option("escape", "\\" if quote else "\u0000")
         .option("ignoreLeadingWhiteSpace", False)

@@ -108,3 +108,20 @@ def test_tsv_unclosed_quote_keeps_columns(spark, tmp_path):
     path.write_text('tconst\tprimaryTitle\tgenres\ntt1\t"Open quote\tDrama\ntt2\t"Closed"\tShort\n')
     rows = read_tsv(spark, str(path), ["genres", "tconst", "primaryTitle"]).collect()
     assert [tuple(r) for r in rows] == [("Drama", "tt1", '"Open quote'), ("Short", "tt2", '"Closed"')]
+
+
+def test_export_nodes_and_rels_separately(spark, tmp_path):
+    from reelgraph.sinks.bundle import export_nodes, export_rels
+    n = nodes(spark, [(1, "x"), (2, "y")], "id bigint, name string", ["A"])
+    r = rel_table(spark.createDataFrame([(1, 2)], "s bigint, d bigint"), "s", "d", "R")
+    g = PropertyGraph((n,), (r,))
+    assert export_nodes(g, str(tmp_path / "csv")) == {"A": 2}
+    assert export_rels(g, str(tmp_path / "csv")) == {"R": 1}
+    assert folder_lines(str(tmp_path), "R") == (":START_ID,:END_ID,:TYPE", ["1,2,R"])
+
+
+def test_tsv_inference_is_opt_in(spark, tmp_path):
+    path = tmp_path / "n.tsv"
+    path.write_text("k\tv\na\t007\n")
+    assert read_tsv(spark, str(path), ["v"]).first().v == "007"
+    assert read_tsv(spark, str(path), ["v"], infer=True).first().v == 7
