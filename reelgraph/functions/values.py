@@ -174,12 +174,16 @@ def split_list(c: Column | str) -> Column:
     )
 
 
+# A JSON array whose elements are all strings (escapes checked by the parser).
+JSON_STRING_ARRAY = r'\A\s*\[\s*(?:"(?:[^"\\]|\\.)*"\s*(?:,\s*"(?:[^"\\]|\\.)*"\s*)*)?\]\s*\z'
+
+
 def json_string_list(c: Column | str) -> Column:
     """A JSON array of strings parsed properly: escapes resolved, commas inside
-    names kept. Missing or text that is not a JSON array gives null."""
+    names kept. Missing, or text that is not a JSON array of strings (an
+    element that is a number, object or null included), gives null."""
     v = missing_to_null(c)
-    looks_like_array = v.rlike(r"\A\s*\[.*\]\s*\z")
-    return F.when(looks_like_array, F.from_json(v, "array<string>"))
+    return F.when(v.rlike(JSON_STRING_ARRAY), F.from_json(v, "array<string>"))
 
 
 def flatten_list(c: Column | str, strip_json_marks: bool = True) -> Column:

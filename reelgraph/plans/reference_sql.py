@@ -152,6 +152,8 @@ ACTED_IN_ROLES_JSON = f"""
 SELECT {_pid('nconst')} AS src, {_mid('tconst')} AS dst,
        CASE WHEN {_miss('characters')} IS NOT NULL AND json_valid(characters)
                  AND json_type(characters) = 'ARRAY'
+                 AND list_bool_and(list_transform(json_type(characters, '$[*]'), lambda t: t = 'VARCHAR'))
+                     IS NOT false
             THEN from_json(characters, '["VARCHAR"]') END AS roles
 FROM title_principals WHERE category IN ('actor', 'actress', 'self')"""
 

@@ -99,3 +99,10 @@ def test_utc_date_ignores_session_zone(spark):
     df = spark.createDataFrame([("2026-01-01 23:30:00",)], "s string").select(
         F.to_timestamp("s").alias("ts"))
     assert df.select(V.utc_date("ts")).first()[0].isoformat() == "2026-01-01"
+
+
+def test_json_roles_need_string_elements(spark):
+    # Made-up role texts: non-string elements and broken JSON give no list.
+    expect_ok(spark, V.json_string_list, [
+        ('[1, 2]', None), ('["a", null]', None), ('{"a": "b"}', None), ('["a"', None), ('[]', []),
+        (' ["x" , "y"] ', ["x", "y"]), ('["a\\\\b"]', ["a\\b"])])
