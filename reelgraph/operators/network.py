@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +30,24 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _edges_by(df: DataFrame, col: str) -> DataFrame:
+    """Edges hash-partitioned by ``col`` and kept in executor storage, so each
+    round's join on ``col`` reads them in place and only the per-vertex side
+    is shuffled to match. Their lineage is one shuffle from a checkpoint."""
+    out = df.repartition(_partitions(df), col).persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    return out
+
+
+def _matching(df: DataFrame, edges: DataFrame, col: str) -> DataFrame:
+    """A per-vertex table partitioned like ``_edges_by(edges, col)``."""
+    return df.repartition(_partitions(edges), col)
+
+
 def undirected(edges: DataFrame) -> DataFrame:
     """Distinct undirected edges as (a, b) with a < b; self-loops dropped."""
     return edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")) \
@@ -122,10 +141,12 @@ def bipartite_pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-
     bounded by the damping factor alone (about 20 for d = 0.85), whatever
     the graph's shape. Each round is one join of the edges with the search
     direction plus an aggregation, checkpointed so plans stay small; the
-    dot products ride along the same jobs as observations. Stops when every
+    edges stay partitioned in executor storage, so only vertex-sized data
+    is shuffled into the join, and the dot products ride along the same
+    jobs as observations. Stops when every
     residual is below ``tol`` relative to its right-hand side."""
     e = _cut(links.select(F.col("left").alias("u"), F.col("right").alias("v")).distinct())
-    both = _cut(e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))))
+    both = _edges_by(e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))), "u")
     deg = both.groupBy("u").agg(F.count(F.lit(1)).alias("deg"))
     sides = e.select(F.col("u").alias("id"), F.lit(0).alias("side")).unionByName(
         e.select(F.col("v").alias("id"), F.lit(1).alias("side"))).groupBy("id").agg(F.min("side").alias("side"))
@@ -146,7 +167,7 @@ def bipartite_pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-
 
     def times_m(state: DataFrame, col: str) -> DataFrame:
         # state with m = (I - d S) applied to column ``col``.
-        w = state.select(F.col("id").alias("u"), (F.col(col) / F.col("sq")).alias("w"))
+        w = _matching(state.select(F.col("id").alias("u"), (F.col(col) / F.col("sq")).alias("w")), both, "u")
         s_sum = both.join(w, "u").groupBy(F.col("v").alias("id")).agg(F.sum("w").alias("s"))
         return state.join(s_sum, "id").withColumn(
             "m", F.col(col) - damping * F.col("s") / F.col("sq")).drop("s")
@@ -173,7 +194,9 @@ def bipartite_pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-
             break
         state = moved.withColumn("p", F.col("r") + (rr_new / rr) * F.col("p"))
         rr = rr_new
-    return state.select("id", (F.col("y") * F.col("sq")).alias("rank"))
+    out = _cut(state.select("id", (F.col("y") * F.col("sq")).alias("rank")))
+    both.unpersist()
+    return out
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
@@ -246,12 +269,13 @@ def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
     early when no label changes."""
     w = edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), "weight") \
         .filter(F.col("a") != F.col("b")).groupBy("a", "b").agg(F.sum("weight").alias("w"))
-    both = _cut(w.select(F.col("a").alias("u"), F.col("b").alias("v"), "w").unionByName(
-        w.select(F.col("b").alias("u"), F.col("a").alias("v"), "w")))
+    both = _edges_by(_cut(w.select(F.col("a").alias("u"), F.col("b").alias("v"), "w").unionByName(
+        w.select(F.col("b").alias("u"), F.col("a").alias("v"), "w"))), "v")
     selfw = both.groupBy("u").agg(F.max("w").alias("w"))
     labels = _cut(both.select("u").distinct().select("u", F.col("u").alias("label")))
     for _ in range(rounds):
-        votes = both.join(labels.select(F.col("u").alias("v"), "label"), "v").select("u", "label", "w") \
+        votes = both.join(_matching(labels.select(F.col("u").alias("v"), "label"), both, "v"), "v") \
+            .select("u", "label", "w") \
             .unionByName(labels.join(selfw, "u").select("u", "label", "w"))
         tally = votes.groupBy("u", "label").agg(F.sum("w").alias("score"))
         best = tally.groupBy("u").agg(F.max(F.struct("score", (-F.col("label")).alias("neg"))).alias("b")) \
@@ -263,4 +287,6 @@ def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
         labels = merged.select("u", F.col("new").alias("label"))
         if not changed:
             break
-    return labels.select(F.col("u").alias("vertex"), "label")
+    out = _cut(labels.select(F.col("u").alias("vertex"), "label"))
+    both.unpersist()
+    return out
