@@ -103,26 +103,34 @@ def bipartite_hops(links: DataFrame, source: int, max_rounds: int = 1000) -> Dat
     share an item. Returns (person, hops) for every person reachable from
     ``source`` (hops 0 for the source). Each round expands the frontier's
     unvisited items, then those items' unvisited people, so every item and
-    person is expanded once."""
-    links = links.select("person", "item").distinct()
-    spark = links.sparkSession
+    person is expanded once. The links stay in executor storage twice,
+    partitioned by person and by item, so a round shuffles only the
+    frontier and the newly reached items."""
+    base = _cut(links.select("person", "item").distinct())
+    by_person = _edges_by(base, "person")
+    by_item = _edges_by(base, "item")
+    spark = base.sparkSession
     visited = _cut(spark.createDataFrame([(source, 0)], "person bigint, hops int"))
     frontier = visited.select("person")
     seen_items = _cut(spark.createDataFrame([], "item bigint"))
     hop = 0
     for _ in range(max_rounds):
         hop += 1
-        items = frontier.join(links, "person").select("item").distinct().join(seen_items, "item", "left_anti")
-        items = _cut(items)
-        if items.limit(1).count() == 0:
+        reached = by_person.join(_matching(frontier, by_person, "person"), "person").select("item").distinct()
+        obs = Observation(f"hops-items-{uuid.uuid4().hex[:8]}")
+        items = _cut(reached.join(seen_items, "item", "left_anti").observe(obs, F.count(F.lit(1)).alias("n")))
+        if obs.get["n"] == 0:
             break
         seen_items = _cut(seen_items.unionByName(items))
-        people = items.join(links, "item").select("person").distinct().join(visited, "person", "left_anti")
-        people = _cut(people)
-        if people.limit(1).count() == 0:
+        met = by_item.join(_matching(items, by_item, "item"), "item").select("person").distinct()
+        obs = Observation(f"hops-people-{uuid.uuid4().hex[:8]}")
+        people = _cut(met.join(visited, "person", "left_anti").observe(obs, F.count(F.lit(1)).alias("n")))
+        if obs.get["n"] == 0:
             break
         visited = _cut(visited.unionByName(people.withColumn("hops", F.lit(hop))))
         frontier = people
+    by_person.unpersist()
+    by_item.unpersist()
     return visited
 
 
@@ -233,18 +241,22 @@ def core_numbers(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     and stop at the core numbers.
 
     Only vertices next to one whose estimate fell in the previous round are
-    recomputed, so late rounds touch a small part of the graph. Neighbour
-    estimates are first counted per (vertex, estimate), so a hub's
-    neighbourhood is combined map-side."""
+    recomputed, so late rounds touch a small part of the graph. The edges
+    stay partitioned by neighbour in executor storage, so estimates meet
+    them without shuffling the edges. Neighbour estimates are counted per
+    (vertex, estimate), so a hub's neighbourhood is combined map-side."""
     e = _cut(undirected(edges))
-    both = _cut(_both_ways(e))
+    both = _edges_by(_cut(_both_ways(e)), "v")
     est = _cut(both.groupBy("u").agg(F.count(F.lit(1)).cast("int").alias("k")))
-    changed = est.select("u")
+    changed = None
     for _ in range(max_rounds):
-        affected = both.join(changed.select(F.col("u").alias("v")), "v").select("u").distinct()
-        nb = both.join(affected, "u", "left_semi") \
-            .join(est.select(F.col("u").alias("v"), F.col("k").alias("kv")), "v") \
-            .groupBy("u", "kv").agg(F.count(F.lit(1)).alias("c"))
+        # Neighbour estimates meet the edges in place (edges partitioned by v).
+        nb = both.join(_matching(est.select(F.col("u").alias("v"), F.col("k").alias("kv")), both, "v"), "v")
+        if changed is not None:
+            affected = both.join(_matching(changed.select(F.col("u").alias("v")), both, "v"), "v") \
+                .select("u").distinct()
+            nb = nb.join(affected, "u", "left_semi")
+        nb = nb.groupBy("u", "kv").agg(F.count(F.lit(1)).alias("c"))
         w = Window.partitionBy("u").orderBy(F.desc("kv")).rowsBetween(Window.unboundedPreceding, 0)
         h = nb.withColumn("ge", F.sum("c").over(w)) \
             .groupBy("u").agg(F.max(F.least(F.col("kv").cast("bigint"), F.col("ge"))).cast("int").alias("h"))
@@ -256,7 +268,9 @@ def core_numbers(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         if obs.get["changed"] == 0:
             break
         changed = new.filter(F.col("k2") != F.col("k1")).select("u")
-    return est.select(F.col("u").alias("vertex"), F.col("k").alias("core"))
+    out = _cut(est.select(F.col("u").alias("vertex"), F.col("k").alias("core")))
+    both.unpersist()
+    return out
 
 
 def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
