@@ -577,6 +577,32 @@ UNION ALL
 SELECT 'Person', unnest(['birth', 'death', 'name']), count(*), unnest([count(birth), count(death), count(name)])
 FROM people"""
 
+SEPARATION_DEGREES = f"""
+WITH RECURSIVE {CREDITS_CTE},
+links AS (SELECT DISTINCT person_id AS p, movie_id AS m FROM credits),
+adj AS (SELECT DISTINCT a.p AS x, b.p AS y FROM links a JOIN links b ON a.m = b.m AND a.p <> b.p),
+bfs(person_id, hops) USING KEY (person_id) AS (
+  SELECT 200000001::BIGINT, 0
+  UNION
+  SELECT adj.y, min(bfs.hops) + 1 FROM bfs JOIN adj ON adj.x = bfs.person_id
+  LEFT JOIN recurring.bfs AS seen ON seen.person_id = adj.y
+  WHERE seen.person_id IS NULL GROUP BY adj.y)
+SELECT person_id, CAST(hops AS INTEGER) AS hops FROM bfs"""
+
+COLLABORATION_COMPONENTS = f"""
+WITH RECURSIVE {CREDITS_CTE},
+vertices AS (SELECT {_mid('tconst')} AS id FROM title_basics UNION SELECT {_pid('nconst')} FROM name_basics
+             UNION SELECT person_id FROM credits UNION SELECT movie_id FROM credits),
+edges AS (SELECT DISTINCT person_id AS u, movie_id AS v FROM credits
+          UNION SELECT DISTINCT movie_id, person_id FROM credits),
+cc(id, component) USING KEY (id) AS (
+  SELECT id, id FROM vertices
+  UNION
+  SELECT e.v, min(cc.component) FROM cc JOIN edges e ON e.u = cc.id
+  JOIN recurring.cc AS r ON r.id = e.v
+  GROUP BY e.v HAVING min(cc.component) < min(r.component))
+SELECT id, component FROM cc"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "typed_titles": TYPED_TITLES,
@@ -637,4 +663,6 @@ REFERENCE_SQL = {
     "costar_triangles": COSTAR_TRIANGLES,
     "relationship_profile": RELATIONSHIP_PROFILE,
     "node_property_fill": NODE_PROPERTY_FILL,
+    "separation_degrees": SEPARATION_DEGREES,
+    "collaboration_components": COLLABORATION_COMPONENTS,
 }
