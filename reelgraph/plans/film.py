@@ -120,6 +120,15 @@ def film_graph(dumps: FilmDumps, with_ids: bool = True) -> PropertyGraph:
     return PropertyGraph(nodes, rels)
 
 
+# Relationship types without properties, written together by the bundle build.
+PLAIN_TYPES = [IN_GENRE] + CREW_TYPES
+
+
+def plain_relationships(dumps: FilmDumps) -> DataFrame:
+    """(rel_type, src, dst) of the relationship types without properties."""
+    return all_relationships(dumps).filter(F.col("rel_type").isin(PLAIN_TYPES))
+
+
 def all_relationships(dumps: FilmDumps) -> DataFrame:
     """(rel_type, src, dst) of every relationship of the film graph: genre
     links from one title scan, all credit types from one credit scan."""
