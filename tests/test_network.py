@@ -116,3 +116,10 @@ def test_label_propagation_stays_within_components(spark):
     assert set(labels) == set(adj)
     assert labels[20] == labels[21] == labels[22] and labels[20] in (20, 21, 22)
     assert labels[1] not in (20, 21, 22)
+
+
+def test_label_propagation_is_deterministic(spark):
+    first = {r.vertex: r.label for r in network.label_propagation(edge_df(spark, EDGES, weight=True)).collect()}
+    shuffled = edge_df(spark, list(reversed(EDGES)), weight=True).repartition(3)
+    second = {r.vertex: r.label for r in network.label_propagation(shuffled).collect()}
+    assert first == second
