@@ -48,3 +48,11 @@ def test_person_counts_combine_before_shuffle(spark, folder):
     plan = plan_of(analytics.person_credit_counts(spark, folder))
     assert "partial_count" in plan
     assert plan.index("partial_count") > plan.index("Exchange hashpartitioning")
+
+
+def test_top_k_per_genre_limits_before_shuffle(spark, folder):
+    # A genre holding a large share of titles ships at most k rows per partition.
+    plan = plan_of(analytics.top_rated_per_genre(spark, folder))
+    partial = plan.index("row_number(), 10, Partial")
+    assert plan.index("Exchange hashpartitioning(genre") < partial
+    assert "row_number(), 10, Final" in plan
