@@ -24,12 +24,12 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgraph.llm.rows import add_columns, table
+from reelgraph.llm.rows import Remembered, add_columns, table
 
 #: Contractions, letters, a digit, or other signs.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
-#: Words whose tokens a worker remembers at a time.
-REMEMBERED = 200_000
+#: Blanks to Python's split() that are signs to the tokenizer.
+NO_BLANKS = regex.compile("[\x1c-\x1f]")
 
 
 @cache
@@ -47,60 +47,59 @@ class Encoder:
     def __init__(self, content: str):
         parts = json.loads(content)
         model, added = parts["model"], {x["content"]: x["id"] for x in parts["added_tokens"]}
-        ids = model["vocab"]
-        self.end = model["end_of_word_suffix"] or ""
-        self.ids = ids
-        self.merges = {}
-        for rank, (left, right) in enumerate(model["merges"]):
-            self.merges[ids[left], ids[right]] = rank, ids[left + right]
+        ids, end = model["vocab"], model["end_of_word_suffix"] or ""
+        self.inner, self.last = [ids[x] for x in byte_letters()], [ids[x + end] for x in byte_letters()]
         self.strings = [""] * (1 + max(*ids.values(), *added.values()))
         for string, number in [*ids.items(), *added.items()]:
             self.strings[number] = string
-        self.special = {k: (v,) for k, v in added.items()}
+        #: Rank and merged symbol in one number, by the pair of symbols in one number.
+        self.size = len(self.strings)
+        self.merges = {ids[a] * self.size + ids[b]: rank * self.size + ids[a + b] for rank, (a, b) in enumerate(model["merges"])}
+        self.special = {k: array("i", [v]).tobytes() for k, v in added.items()}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
         self.pattern = regex.compile(PIECES)
-        self.words: dict[str, tuple[int, ...]] = {}
-
-    def encode_word(self, word: str) -> tuple[int, ...]:
-        letters = [byte_letters()[b] for b in word.encode("utf-8", "replace")]
-        letters[-1] += self.end
-        symbols = [self.ids[x] for x in letters]
-        before, after = list(range(-1, len(symbols) - 1)), [*range(1, len(symbols)), -1]
-        queue: list[tuple[int, int, int, int, int]] = []
-
-        def offer(at: int) -> None:
-            if at >= 0 and (then := after[at]) >= 0 and (merge := self.merges.get((symbols[at], symbols[then]))):
-                heapq.heappush(queue, (merge[0], at, symbols[at], symbols[then], merge[1]))
-
-        for i in range(len(symbols) - 1):
-            offer(i)
+        self.words, self.stretches = Remembered(self.encode_word), Remembered(self.encode_stretch)
+
+    def encode_word(self, word: str) -> bytes:
+        content = word.encode("utf-8", "replace")
+        symbols = [self.inner[b] for b in content]
+        symbols[-1] = self.last[content[-1]]
+        size, count, merge = self.size, len(symbols), self.merges.get
+        before, after = list(range(-1, count - 1)), list(range(1, count + 1))
+        queue = [found << 32 | i for i in range(count - 1) if (found := merge(symbols[i] * size + symbols[i + 1])) is not None]
+        heapq.heapify(queue)  # by rank, then from the left
         while queue:
-            _, at, left, right, merged = heapq.heappop(queue)
+            entry = heapq.heappop(queue)
+            at, merged = entry & 0xFFFFFFFF, entry >> 32
             then = after[at]
-            if symbols[at] != left or then < 0 or symbols[then] != right:
-                continue  # stale: a neighbour was merged since
-            symbols[at], symbols[then] = merged, -1
-            after[at] = after[then]
-            if after[then] >= 0:
-                before[after[then]] = at
-            offer(before[at])
-            offer(at)
-        return tuple(s for s in symbols if s >= 0)
-
-    def encode(self, text: str, out: array) -> None:
-        """Append the token ids of a text."""
+            if then >= count or merge(symbols[at] * size + symbols[then]) != merged:
+                continue  # stale: one of the two was merged since
+            symbols[at], symbols[then] = merged % size, -1
+            after[at] = following = after[then]
+            if following < count:
+                before[following] = at
+                if (found := merge(symbols[at] * size + symbols[following])) is not None:
+                    heapq.heappush(queue, found << 32 | at)
+            if (previous := before[at]) >= 0 and (found := merge(symbols[previous] * size + symbols[at])) is not None:
+                heapq.heappush(queue, found << 32 | previous)
+        return array("i", [s for s in symbols if s >= 0]).tobytes()
+
+    def encode_stretch(self, stretch: str) -> bytes:
+        """Tokens of a text without blanks."""
+        return b"".join(map(self.words.__getitem__, self.pattern.findall(stretch)))
+
+    def encode(self, text: str) -> bytes:
+        """Token ids of a text as 32-bit numbers."""
+        out = []
         for i, part in enumerate(self.special_pattern.split(text) if self.special_pattern else [text]):
             if i % 2:
-                out.extend(self.special[part])
+                out.append(self.special[part])
                 continue
             # Letter by letter, a capital sigma always becomes the inner form of the small one.
-            for word in self.pattern.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()):
-                known = self.words.get(word)
-                if known is None:
-                    if len(self.words) >= REMEMBERED:
-                        self.words.clear()
-                    known = self.words[word] = self.encode_word(word)
-                out.extend(known)
+            part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+            stretches = self.pattern.findall(part) if NO_BLANKS.search(part) else part.split()
+            out += map(self.stretches.__getitem__, stretches)
+        return b"".join(out)
 
 
 @cache
@@ -119,11 +118,9 @@ def encode(docs: DataFrame, tokenizer: str, text_col: str = "text") -> DataFrame
     content = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     def compute(batch: pa.RecordBatch) -> list:
-        own, out, ends = encoder(content.value), array("i"), [0]
-        for text in batch.column(text_col).to_pylist():
-            own.encode(text or "", out)
-            ends.append(len(out))
-        return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(out, np.int32)))]
+        ids = [encoder(content.value).encode(text or "") for text in batch.column(text_col).to_pylist()]
+        ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
+        return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))]
 
     return add_columns(docs, "token_ids array<int>", compute)
 

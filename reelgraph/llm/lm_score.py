@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +26,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgraph.llm.bpe import REMEMBERED
 from reelgraph.llm.decontaminate import LOWER
 from reelgraph.llm.ngram_trie import STEPS, Trie, build
-from reelgraph.llm.rows import add_columns, fold, saved, table, texts
+from reelgraph.llm.rows import Remembered, add_columns, fold, saved, table, texts
 
 #: One in so many tokens must be a word (2**) to be in the broadcast table, to be in n-grams, and an n-gram to be kept.
 TABLE_SHARE, GRAM_WORD_SHARE, GRAM_SHARE = 17, 12, 20
@@ -64,20 +63,18 @@ class Words:
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, in_grams: int):
         self.numbers, self.counts, self.in_grams = dict(zip(keys.tolist(), range(len(keys)))), counts, in_grams
-        self.known: dict[bytes, int] = {}
 
     def number(self, word: bytes) -> int:
         """The word's number, or its hash if it is not frequent."""
-        out = self.known.get(word)
-        if out is None:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            key = word_key(word)
-            out = self.known[word] = self.numbers.get(key, key)
-        return out
+        key = word_key(word)
+        return self.numbers.get(key, key)
+
+    @cached_property
+    def known(self) -> Remembered:
+        return Remembered(self.number)
 
     def read(self, text: bytes) -> np.ndarray:
-        return np.array(list(map(self.number, tokens(text))), np.int64)
+        return np.array(list(map(self.known.__getitem__, tokens(text))), np.int64)
 
     def gram_numbers(self, numbers: np.ndarray) -> np.ndarray:
         """-1 for words that are in no n-gram."""

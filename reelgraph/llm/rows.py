@@ -13,6 +13,28 @@ from pyspark.sql.types import StructType
 from reelgraph.session import scratch_dir
 
 
+#: Words about which a worker remembers something at a time, in each of two generations.
+REMEMBERED = 150_000
+#: Rows that a worker has in Python's hands at a time.
+ROWS = 500
+
+
+class Remembered(dict):
+    """Results of a function; those not asked for lately are forgotten."""
+
+    def __init__(self, function: Callable):
+        super().__init__()
+        self.function, self.older = function, {}
+
+    def __missing__(self, key):
+        if len(self) >= REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        out = self.older.get(key)
+        self[key] = out = self.function(key) if out is None else out
+        return out
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a folder, through Spark's reader."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -39,7 +61,7 @@ def add_columns(docs: DataFrame, schema: str, compute: Callable[[pa.RecordBatch]
     kept = [f.name for f in old]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             made = [values.cast(f.type) if isinstance(values, pa.Array) else pa.array(values, type=f.type)
                     for values, f in zip(compute(batch), fields, strict=True)]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), *made], names=[*kept, *fields.names])
@@ -47,6 +69,13 @@ def add_columns(docs: DataFrame, schema: str, compute: Callable[[pa.RecordBatch]
     return docs.mapInArrow(run, StructType([*old, *new]))
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ROWS; an empty batch stays."""
+    for batch in batches:
+        for at in range(0, max(1, batch.num_rows), ROWS):
+            yield batch.slice(at, ROWS)
+
+
 def groups_of(items: Sequence[bytes], size: int) -> Iterator[list[bytes]]:
     """Consecutive runs of ``items``, each closed once it holds ``size`` bytes."""
     run, held = [], 0

@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections import Counter
+from functools import cached_property
 from math import log
 
 import numpy as np
@@ -22,8 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgraph.llm.bpe import REMEMBERED
-from reelgraph.llm.rows import add_columns, fold, table
+from reelgraph.llm.rows import Remembered, add_columns, fold, table
 
 EXAMPLES = 4_000
 STEPS = 150
@@ -50,19 +50,14 @@ class Model:
 
     def __init__(self, weights: dict[str, float], bias: float):
         self.weights, self.bias = weights, bias
-        self.known: dict[str, float] = {}
 
-    def weight(self, word: str) -> float:
-        """Summed weights of a word's features, remembered for the next time."""
-        out = self.known.get(word)
-        if out is None:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            out = self.known[word] = sum(self.weights.get(x, 0.0) for x in features(word))
-        return out
+    @cached_property
+    def words(self) -> Remembered:
+        """Summed weights of the features of each word."""
+        return Remembered(lambda word: sum(self.weights.get(x, 0.0) for x in features(word)))
 
     def sentence_scores(self, text: str) -> np.ndarray:
-        sums = [sum(map(self.weight, words(x))) for x in sentences(text)]
+        sums = [sum(map(self.words.__getitem__, words(x))) for x in sentences(text)]
         return 1 / (1 + np.exp(-np.clip(np.array(sums, np.float64) + self.bias, -40, 40)))
 
 

@@ -18,8 +18,8 @@ from functools import cache
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from reelgraph.llm.bpe import REMEMBERED, byte_letters, read_tokenizer
-from reelgraph.llm.rows import add_columns, table, texts
+from reelgraph.llm.bpe import byte_letters, read_tokenizer
+from reelgraph.llm.rows import Remembered, add_columns, table, texts
 
 
 class PieceCounter:
@@ -54,7 +54,7 @@ class PieceCounter:
                     self.fail[node], self.popped[node] = self.steps[at][byte], taken
                 self.rest[node] = self.popped[node] + self.rest[self.fail[node]]
                 queue.append(node)
-        self.words: dict[bytes, int] = {}
+        self.words = Remembered(lambda word: self.count(b" " + word))
 
     def count(self, word: bytes) -> int:
         """Number of pieces of a word."""
@@ -67,15 +67,7 @@ class PieceCounter:
         return taken + self.rest[at]
 
     def count_all(self, words: list[bytes]) -> int:
-        total, known = 0, self.words
-        for word in words:
-            n = known.get(word)
-            if n is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                n = known[word] = self.count(b" " + word)
-            total += n
-        return total
+        return sum(map(self.words.__getitem__, words))
 
 
 @cache
