@@ -174,16 +174,15 @@ def split_list(c: Column | str) -> Column:
     )
 
 
-# A JSON array whose elements are all strings (escapes checked by the parser).
-JSON_STRING_ARRAY = r'\A\s*\[\s*(?:"(?:[^"\\]|\\.)*"\s*(?:,\s*"(?:[^"\\]|\\.)*"\s*)*)?\]\s*\z'
-
-
 def json_string_list(c: Column | str) -> Column:
     """A JSON array of strings parsed properly: escapes resolved, commas inside
     names kept. Missing, or text that is not a JSON array of strings (an
     element that is a number, object or null included), gives null."""
     v = missing_to_null(c)
-    return F.when(v.rlike(JSON_STRING_ARRAY), F.from_json(v, "array<string>"))
+    # The parser stops at the end of the first value; inside an object it also sees what follows.
+    kind = F.schema_of_variant(F.try_parse_json(F.concat(F.lit('{"v":'), v, F.lit("}"))))
+    items = F.from_json(v, "array<string>")
+    return F.when(kind.isin("OBJECT<v: ARRAY<STRING>>", "OBJECT<v: ARRAY<VOID>>") & ~F.exists(items, lambda x: x.isNull()), items)
 
 
 def flatten_list(c: Column | str, strip_json_marks: bool = True) -> Column:

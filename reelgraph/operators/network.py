@@ -59,7 +59,7 @@ def _both_ways(e: DataFrame) -> DataFrame:
         e.select(F.col("b").alias("u"), F.col("a").alias("v")))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component) with component = smallest vertex id of its component.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014):
@@ -69,7 +69,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     obs0 = Observation(f"stars-{uuid.uuid4().hex[:8]}")
     e = _cut(undirected(edges).observe(obs0, F.count(F.lit(1)).alias("n")))
     edges_now = obs0.get["n"]
-    for _ in range(max_rounds):
+    while True:
         # Large star: link every larger neighbour of u to the minimum of u's neighbourhood.
         both = _both_ways(e)
         m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
@@ -96,7 +96,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         .select("id", F.coalesce("component", "id").alias("component"))
 
 
-def bipartite_hops(links: DataFrame, source: int, max_rounds: int = 1000) -> DataFrame:
+def bipartite_hops(links: DataFrame, source: int) -> DataFrame:
     """Breadth-first hops between people who share an item.
 
     ``links`` holds (person, item) pairs; two people are adjacent when they
@@ -114,7 +114,7 @@ def bipartite_hops(links: DataFrame, source: int, max_rounds: int = 1000) -> Dat
     frontier = visited.select("person")
     seen_items = _cut(spark.createDataFrame([], "item bigint"))
     hop = 0
-    for _ in range(max_rounds):
+    while True:
         hop += 1
         reached = by_person.join(_matching(frontier, by_person, "person"), "person").select("item").distinct()
         obs = Observation(f"hops-items-{uuid.uuid4().hex[:8]}")
@@ -134,8 +134,7 @@ def bipartite_hops(links: DataFrame, source: int, max_rounds: int = 1000) -> Dat
     return visited
 
 
-def bipartite_pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-6,
-                       max_rounds: int = 200) -> DataFrame:
+def bipartite_pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-6) -> DataFrame:
     """PageRank of the undirected graph whose vertices are the distinct ends
     of (left, right) links and whose edges are the distinct links.
 
@@ -184,7 +183,7 @@ def bipartite_pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-
     state = _cut(first.select("id", "sq", "c", "y", (F.col("c") - F.col("m")).alias("r"))
                  .withColumn("p", F.col("r")))
     rr = state.agg(F.sum(F.col("r") * F.col("r"))).first()[0]
-    for _ in range(max_rounds):
+    while True:
         dot = Observation(f"pagerank-pmp-{uuid.uuid4().hex[:8]}")
         stepped = _cut(times_m(state, "p").observe(dot, F.sum(F.col("p") * F.col("m")).alias("pmp")))
         pmp = dot.get["pmp"]
@@ -234,7 +233,7 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
                                              F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"))
 
 
-def core_numbers(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def core_numbers(edges: DataFrame) -> DataFrame:
     """(vertex, core) by iterating the h-index operator from the degrees
     (Lü et al., 2016): a vertex's estimate becomes the largest h such that
     at least h neighbours have estimates of at least h. Estimates only fall
@@ -249,7 +248,7 @@ def core_numbers(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     both = _edges_by(_cut(_both_ways(e)), "v")
     est = _cut(both.groupBy("u").agg(F.count(F.lit(1)).cast("int").alias("k")))
     changed = None
-    for _ in range(max_rounds):
+    while True:
         # Neighbour estimates meet the edges in place (edges partitioned by v).
         nb = both.join(_matching(est.select(F.col("u").alias("v"), F.col("k").alias("kv")), both, "v"), "v")
         if changed is not None:

@@ -87,7 +87,7 @@ def dangling_rels(spark: SparkSession, folder: str) -> DataFrame:
     the node ids with two joins in total; adaptive execution broadcasts the
     id side only when its measured size is small."""
     d = load_dumps(spark, folder)
-    return integrity.rejects_of(integrity.flag_ends(film.all_relationships(d), film.node_ids(d)))
+    return integrity.rejects_of(integrity.flag_ends(film.all_relationships(d), integrity.node_id_set(film.node_ids(d))))
 
 
 def duplicate_nodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,7 +161,7 @@ def relationship_profile(spark: SparkSession, folder: str) -> DataFrame:
     per-pair counts combine map-side, so a hot start id costs one partial
     count per partition."""
     d = load_dumps(spark, folder)
-    flagged = integrity.flag_ends(film.all_relationships(d), film.node_ids(d))
+    flagged = integrity.flag_ends(film.all_relationships(d), integrity.node_id_set(film.node_ids(d)))
     pairs = flagged.groupBy("rel_type", "src", "dst").agg(
         F.count(F.lit(1)).alias("n"), F.max(F.col("_src_ok").isNull().cast("int")).alias("no_src"),
         F.max(F.col("_dst_ok").isNull().cast("int")).alias("no_dst"))

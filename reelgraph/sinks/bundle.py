@@ -289,10 +289,25 @@ def replace_folder(spark: SparkSession, staged: str, target: str, mode: str,
         name = target.rstrip("/").rsplit("/", 1)[-1]
         aside = f"{aside_dir.rstrip('/')}/{name}-{stamp}" if aside_dir else f"{target}.replaced-{stamp}"
         rename(spark, target, aside)
-    rename(spark, staged, target)
+    try:
+        rename(spark, staged, target)
+    except Exception:
+        if aside:
+            rename(spark, aside, target)
+        raise
     return aside
 
 
+def restore_left_aside(spark: SparkSession, target: str) -> None:
+    """Put back a folder that a run had moved aside when it was stopped before
+    its own took the place: there is no target then, but staged output is left."""
+    root, name = target.rstrip("/").rsplit("/", 1)
+    folders = list_dirs(spark, root)
+    aside = [x for x in folders if x.startswith(f"{name}.replaced-")]
+    if name not in folders and aside and any(x.startswith("_staging-") for x in folders):
+        rename(spark, f"{root}/{max(aside)}", target)
+
+
 def export_nodes(graph: PropertyGraph, root: str, strip_json_marks: bool = False,
                  parallel: int = 4) -> dict[str, int]:
     """Write one folder per label set of ``graph`` directly under ``root``
@@ -327,15 +342,18 @@ def export_bundle(graph: PropertyGraph, path: str, mode: str = "error",
     if mode not in ("error", "overwrite"):
         raise ValueError("mode must be 'error' or 'overwrite'")
     target = f"{path.rstrip('/')}/csv"
+    restore_left_aside(spark, target)
     if mode == "error" and exists(spark, target):
         raise FileExistsError(f"{target} exists; use mode='overwrite' to replace it")
     specs = folder_specs(graph, strip_json_marks)
     staging = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
     try:
         counts = write_all(spark, specs, f"{staging}/csv", parallel, shared)
-        replace_folder(spark, f"{staging}/csv", target, mode)
-    finally:
+    except Exception:
         remove_own(spark, staging)
+        raise
+    replace_folder(spark, f"{staging}/csv", target, mode)  # the new bundle stays staged if this fails
+    remove_own(spark, staging)
     return [ManifestEntry(s.folder, s.kind, s.header, counts[s.folder],
                           f"{target}/{s.folder}/header.csv,{target}/{s.folder}/part-.*")
             for s in specs]

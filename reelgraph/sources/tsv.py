@@ -52,13 +52,14 @@ def read_tsv(
 def write_tsv(df: DataFrame, path: str, mode: str = "error") -> None:
     """Write a table as an unquoted tab-separated dump with a header line.
 
-    Nulls become empty fields. The text must hold no tab or line break."""
+    Nulls and empty texts become empty fields. The text must hold no tab or line break."""
     (
         df.write.mode(mode)
         .option("sep", "\t")
         .option("header", True)
         .option("quote", "\u0000")
         .option("escape", "\u0000")
+        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -125,3 +125,28 @@ def test_tsv_inference_is_opt_in(spark, tmp_path):
     path.write_text("k\tv\na\t007\n")
     assert read_tsv(spark, str(path), ["v"]).first().v == "007"
     assert read_tsv(spark, str(path), ["v"], infer=True).first().v == 7
+
+
+def test_a_swap_that_breaks_off_leaves_the_old_folder(spark, tmp_path, monkeypatch):
+    from reelgraph.sinks import bundle as B
+
+    old, new = tmp_path / "csv", tmp_path / "_staging-1" / "csv"
+    for folder, text in ((old, "old"), (new, "new")):
+        folder.mkdir(parents=True)
+        (folder / "x").write_text(text)
+    real = B.rename
+
+    def broken(session, src, dst):
+        if "_staging" in src:
+            raise OSError("store unreachable")
+        real(session, src, dst)
+
+    monkeypatch.setattr(B, "rename", broken)
+    with pytest.raises(OSError):
+        B.replace_folder(spark, str(new), str(old), "overwrite")
+    assert (old / "x").read_text() == "old" and (new / "x").read_text() == "new"
+
+    monkeypatch.setattr(B, "rename", real)
+    old.rename(tmp_path / "csv.replaced-1")  # as if the run had been stopped between the two moves
+    B.restore_left_aside(spark, str(old))
+    assert (old / "x").read_text() == "old"

@@ -106,3 +106,13 @@ def test_json_roles_need_string_elements(spark):
     expect_ok(spark, V.json_string_list, [
         ('[1, 2]', None), ('["a", null]', None), ('{"a": "b"}', None), ('["a"', None), ('[]', []),
         (' ["x" , "y"] ', ["x", "y"]), ('["a\\\\b"]', ["a\\b"])])
+
+
+def test_json_role_lists_of_any_length(spark):
+    import json
+
+    roles = ["x" * 100_000, 'a "b", c'] + ["y"] * 20_000
+    texts = [json.dumps(roles), "[]", "[null]", '["a", 1]', "{}", '["a"] x', "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.v for r in df.select("i", V.json_string_list("t").alias("v")).collect()}
+    assert got == {0: roles, 1: [], 2: None, 3: None, 4: None, 5: None, 6: None, 7: None}
