@@ -20,6 +20,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,7 @@ class Encoder:
         self.strings = [""] * (1 + max(*ids.values(), *added.values()))
         for string, number in [*ids.items(), *added.items()]:
             self.strings[number] = string
+        self.vocabulary = pa.array(self.strings)
         #: Rank and merged symbol in one number, by the pair of symbols in one number.
         self.size = len(self.strings)
         self.merges = {ids[a] * self.size + ids[b]: rank * self.size + ids[a + b] for rank, (a, b) in enumerate(model["merges"])}
@@ -86,6 +88,8 @@ class Encoder:
 
     def encode_stretch(self, stretch: str) -> bytes:
         """Tokens of a text without blanks."""
+        if stretch.isalpha():
+            return self.words[stretch]
         return b"".join(map(self.words.__getitem__, self.pattern.findall(stretch)))
 
     def encode(self, text: str) -> bytes:
@@ -131,8 +135,10 @@ def decode(encoded: DataFrame, tokenizer: str, separator: str = " ") -> DataFram
     content = encoded.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     def compute(batch: pa.RecordBatch) -> list:
-        strings = encoder(content.value).strings
-        return [[separator.join([strings[i] for i in ids or ()]) for ids in batch.column("token_ids").to_pylist()]]
+        ids = batch.column("token_ids")
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)], dtype=np.int32)
+        strings = encoder(content.value).vocabulary.take(ids.flatten())
+        return [pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), strings), separator)]
 
     return add_columns(encoded, "decoded string", compute)
 

@@ -14,7 +14,7 @@ from reelgraph.session import scratch_dir
 
 
 #: Words about which a worker remembers something at a time, in each of two generations.
-REMEMBERED = 150_000
+REMEMBERED = 300_000
 #: Rows that a worker has in Python's hands at a time.
 ROWS = 500
 
