@@ -7,45 +7,65 @@ at most one round) and keeps plans small. The only values brought to the
 driver are per-round scalars that decide when to stop, mostly taken as
 observations of the checkpoint job itself rather than by extra jobs.
 
-Hot vertices (a person credited on a large share of all titles) are
-handled by the shape of the computations: per-vertex results are
-aggregations with map-side combining, and joins of edges with per-vertex
-tables are many-to-one, which adaptive execution splits when skewed.
+Hot vertices (a person credited on a large share of all titles) never
+gather in one task: per-vertex results are aggregations with map-side
+combining; edges that stay in place between rounds are laid out with a hub's
+edges over several partitions (``PlacedEdges``); other joins of edges are with
+materialised per-vertex tables, which adaptive execution splits when skewed.
 """
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from reelgraph.session import checkpoint_root
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from reelgraph.session import materialised as _cut
 
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _edges_by(df: DataFrame, col: str) -> DataFrame:
-    """Edges hash-partitioned by ``col`` and kept in executor storage, so each
-    round's join on ``col`` reads them in place and only the per-vertex side
-    is shuffled to match. Their lineage is one shuffle from a checkpoint."""
-    out = df.repartition(_partitions(df), col).persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+@dataclass(frozen=True)
+class PlacedEdges:
+    """Edges partitioned by one end and kept in executor storage, so that each
+    round's join on that end shuffles only the per-vertex side.
+
+    A vertex with more than a quarter of an average partition's edges is a hub:
+    its edges are dealt over several parts, and its row of a per-vertex table is
+    copied to each of them. Hubs thus number fewer than four per partition,
+    which bounds the broadcast table of hubs. The lineage is one shuffle from a
+    checkpoint."""
+
+    edges: DataFrame
+    by: str
+    hubs: DataFrame
+
+    def join(self, vertices: DataFrame) -> DataFrame:
+        """Edges with the columns of their vertex's row in ``vertices``."""
+        parts = F.sequence(F.lit(0), F.coalesce(F.col("_parts"), F.lit(1)) - 1)
+        copied = vertices.join(F.broadcast(self.hubs), self.by, "left").withColumn("_part", F.explode(parts)) \
+            .drop("_parts").repartition(_partitions(self.edges), self.by, "_part")
+        return self.edges.join(copied, [self.by, "_part"]).drop("_part")
 
+    def release(self) -> None:
+        self.edges.unpersist()
 
-def _matching(df: DataFrame, edges: DataFrame, col: str) -> DataFrame:
-    """A per-vertex table partitioned like ``_edges_by(edges, col)``."""
-    return df.repartition(_partitions(edges), col)
+
+def place_edges(df: DataFrame, by: str) -> PlacedEdges:
+    """Lay out materialised edges for repeated joins on the vertex column ``by``."""
+    n = _partitions(df)
+    share = df.count() // (4 * n) + 1
+    hubs = _cut(df.groupBy(by).agg(F.count(F.lit(1)).alias("_d")).filter(F.col("_d") > share)
+                .select(by, F.ceil(F.col("_d") / share).cast("int").alias("_parts")))
+    part = F.coalesce(F.pmod(F.hash(*df.columns), F.col("_parts")), F.lit(0))
+    out = df.join(F.broadcast(hubs), by, "left").withColumn("_part", part).drop("_parts") \
+        .repartition(n, by, "_part").persist(StorageLevel.MEMORY_AND_DISK)
+    return PlacedEdges(out, by, hubs)
 
 
 def undirected(edges: DataFrame) -> DataFrame:
@@ -72,13 +92,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     while True:
         # Large star: link every larger neighbour of u to the minimum of u's neighbourhood.
         both = _both_ways(e)
-        m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        m = _cut(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
         large = both.join(m, "u").filter(F.col("v") > F.col("u")) \
             .select(F.least("v", "m").alias("a"), F.greatest("v", "m").alias("b")) \
             .filter(F.col("a") != F.col("b")).distinct()
+        large = _cut(large)
         # Small star: link u and its smaller neighbours to the smallest of them.
         down = _both_ways(large).filter(F.col("v") < F.col("u"))
-        m2 = down.groupBy("u").agg(F.min("v").alias("m"))
+        m2 = _cut(down.groupBy("u").agg(F.min("v").alias("m")))
         small = down.join(m2, "u").select(F.col("v").alias("x"), "m") \
             .unionByName(m2.select(F.col("u").alias("x"), "m")) \
             .select(F.least("x", "m").alias("a"), F.greatest("x", "m").alias("b")) \
@@ -107,8 +128,8 @@ def bipartite_hops(links: DataFrame, source: int) -> DataFrame:
     partitioned by person and by item, so a round shuffles only the
     frontier and the newly reached items."""
     base = _cut(links.select("person", "item").distinct())
-    by_person = _edges_by(base, "person")
-    by_item = _edges_by(base, "item")
+    by_person = place_edges(base, "person")
+    by_item = place_edges(base, "item")
     spark = base.sparkSession
     visited = _cut(spark.createDataFrame([(source, 0)], "person bigint, hops int"))
     frontier = visited.select("person")
@@ -116,21 +137,21 @@ def bipartite_hops(links: DataFrame, source: int) -> DataFrame:
     hop = 0
     while True:
         hop += 1
-        reached = by_person.join(_matching(frontier, by_person, "person"), "person").select("item").distinct()
+        reached = by_person.join(frontier).select("item").distinct()
         obs = Observation(f"hops-items-{uuid.uuid4().hex[:8]}")
         items = _cut(reached.join(seen_items, "item", "left_anti").observe(obs, F.count(F.lit(1)).alias("n")))
         if obs.get["n"] == 0:
             break
         seen_items = _cut(seen_items.unionByName(items))
-        met = by_item.join(_matching(items, by_item, "item"), "item").select("person").distinct()
+        met = by_item.join(items).select("person").distinct()
         obs = Observation(f"hops-people-{uuid.uuid4().hex[:8]}")
         people = _cut(met.join(visited, "person", "left_anti").observe(obs, F.count(F.lit(1)).alias("n")))
         if obs.get["n"] == 0:
             break
         visited = _cut(visited.unionByName(people.withColumn("hops", F.lit(hop))))
         frontier = people
-    by_person.unpersist()
-    by_item.unpersist()
+    by_person.release()
+    by_item.release()
     return visited
 
 
@@ -153,7 +174,8 @@ def bipartite_pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-
     jobs as observations. Stops when every
     residual is below ``tol`` relative to its right-hand side."""
     e = _cut(links.select(F.col("left").alias("u"), F.col("right").alias("v")).distinct())
-    both = _edges_by(e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))), "u")
+    both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    placed = place_edges(both, "u")
     deg = both.groupBy("u").agg(F.count(F.lit(1)).alias("deg"))
     sides = e.select(F.col("u").alias("id"), F.lit(0).alias("side")).unionByName(
         e.select(F.col("v").alias("id"), F.lit(1).alias("side"))).groupBy("id").agg(F.min("side").alias("side"))
@@ -174,8 +196,8 @@ def bipartite_pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-
 
     def times_m(state: DataFrame, col: str) -> DataFrame:
         # state with m = (I - d S) applied to column ``col``.
-        w = _matching(state.select(F.col("id").alias("u"), (F.col(col) / F.col("sq")).alias("w")), both, "u")
-        s_sum = both.join(w, "u").groupBy(F.col("v").alias("id")).agg(F.sum("w").alias("s"))
+        w = state.select(F.col("id").alias("u"), (F.col(col) / F.col("sq")).alias("w"))
+        s_sum = placed.join(w).groupBy(F.col("v").alias("id")).agg(F.sum("w").alias("s"))
         return state.join(s_sum, "id").withColumn(
             "m", F.col(col) - damping * F.col("s") / F.col("sq")).drop("s")
 
@@ -202,7 +224,7 @@ def bipartite_pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-
         state = moved.withColumn("p", F.col("r") + (rr_new / rr) * F.col("p"))
         rr = rr_new
     out = _cut(state.select("id", (F.col("y") * F.col("sq")).alias("rank")))
-    both.unpersist()
+    placed.release()
     return out
 
 
@@ -216,7 +238,7 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     corners."""
     e = _cut(undirected(edges))
     both = _both_ways(e)
-    deg = both.groupBy("u").agg(F.count(F.lit(1)).alias("d"))
+    deg = _cut(both.groupBy("u").agg(F.count(F.lit(1)).alias("d")))
     da = deg.select(F.col("u").alias("a"), F.col("d").alias("da"))
     db = deg.select(F.col("u").alias("b"), F.col("d").alias("db"))
     ranked = e.join(da, "a").join(db, "b")
@@ -245,15 +267,14 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     them without shuffling the edges. Neighbour estimates are counted per
     (vertex, estimate), so a hub's neighbourhood is combined map-side."""
     e = _cut(undirected(edges))
-    both = _edges_by(_cut(_both_ways(e)), "v")
-    est = _cut(both.groupBy("u").agg(F.count(F.lit(1)).cast("int").alias("k")))
+    both = place_edges(_both_ways(e), "v")
+    est = _cut(both.edges.groupBy("u").agg(F.count(F.lit(1)).cast("int").alias("k")))
     changed = None
     while True:
         # Neighbour estimates meet the edges in place (edges partitioned by v).
-        nb = both.join(_matching(est.select(F.col("u").alias("v"), F.col("k").alias("kv")), both, "v"), "v")
+        nb = both.join(est.select(F.col("u").alias("v"), F.col("k").alias("kv")))
         if changed is not None:
-            affected = both.join(_matching(changed.select(F.col("u").alias("v")), both, "v"), "v") \
-                .select("u").distinct()
+            affected = both.join(changed.select(F.col("u").alias("v"))).select("u").distinct()
             nb = nb.join(affected, "u", "left_semi")
         nb = nb.groupBy("u", "kv").agg(F.count(F.lit(1)).alias("c"))
         w = Window.partitionBy("u").orderBy(F.desc("kv")).rowsBetween(Window.unboundedPreceding, 0)
@@ -268,38 +289,40 @@ def core_numbers(edges: DataFrame) -> DataFrame:
             break
         changed = new.filter(F.col("k2") != F.col("k1")).select("u")
     out = _cut(est.select(F.col("u").alias("vertex"), F.col("k").alias("core")))
-    both.unpersist()
+    both.release()
     return out
 
 
-def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
+def label_propagation(edges: DataFrame) -> DataFrame:
     """(vertex, label) communities by weighted label propagation.
 
-    ``edges`` holds (src, dst, weight). Every vertex starts with its own id
-    and repeatedly adopts the label with the largest total edge weight among
-    its neighbours and itself (its own label counting with the weight of its
-    strongest edge), ties going to the smallest label. Deterministic; stops
-    early when no label changes."""
+    ``edges`` holds (src, dst, weight). Every vertex starts with its own id. It
+    wants to leave its label when its neighbours hold another with a strictly
+    larger total edge weight (ties going to the smallest label). Each round a
+    pseudo-random half of the vertices may do so, since two neighbours that move
+    at once could swap labels for ever; a vertex moving alone always adds to the
+    weight of edges inside communities. Runs until no vertex wants to move.
+    Deterministic: the halves follow from vertex ids and round numbers."""
     w = edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), "weight") \
         .filter(F.col("a") != F.col("b")).groupBy("a", "b").agg(F.sum("weight").alias("w"))
-    both = _edges_by(_cut(w.select(F.col("a").alias("u"), F.col("b").alias("v"), "w").unionByName(
+    both = place_edges(_cut(w.select(F.col("a").alias("u"), F.col("b").alias("v"), "w").unionByName(
         w.select(F.col("b").alias("u"), F.col("a").alias("v"), "w"))), "v")
-    selfw = both.groupBy("u").agg(F.max("w").alias("w"))
-    labels = _cut(both.select("u").distinct().select("u", F.col("u").alias("label")))
-    for _ in range(rounds):
-        votes = both.join(_matching(labels.select(F.col("u").alias("v"), "label"), both, "v"), "v") \
-            .select("u", "label", "w") \
-            .unionByName(labels.join(selfw, "u").select("u", "label", "w"))
-        tally = votes.groupBy("u", "label").agg(F.sum("w").alias("score"))
-        best = tally.groupBy("u").agg(F.max(F.struct("score", (-F.col("label")).alias("neg"))).alias("b")) \
-            .select("u", (-F.col("b.neg")).alias("new"))
+    labels = _cut(both.edges.select("u").distinct().select("u", F.col("u").alias("label")))
+    step = 0
+    while True:
+        step += 1
+        votes = both.join(labels.select(F.col("u").alias("v"), "label")).select("u", "label", "w", F.lit(False).alias("own")) \
+            .unionByName(labels.select("u", "label", F.lit(0).cast("bigint").alias("w"), F.lit(True).alias("own")))
+        tally = votes.groupBy("u", "label").agg(F.sum("w").alias("score"), F.max("own").alias("own"))
+        choice = tally.groupBy("u").agg(
+            F.max(F.struct("score", (-F.col("label")).alias("neg"))).alias("best"),
+            F.max(F.when(F.col("own"), F.struct("score", "label"))).alias("mine"))
+        wants = F.col("best.score") > F.col("mine.score")
+        may = F.pmod(F.xxhash64("u", F.lit(step)), F.lit(2)) == 0
         obs = Observation(f"labels-{uuid.uuid4().hex[:8]}")
-        merged = _cut(labels.join(best, "u").select("u", "label", "new")
-                      .observe(obs, F.count_if(F.col("label") != F.col("new")).alias("changed")))
-        changed = obs.get["changed"] > 0
-        labels = merged.select("u", F.col("new").alias("label"))
-        if not changed:
+        labels = _cut(choice.select("u", F.when(wants & may, -F.col("best.neg")).otherwise(F.col("mine.label")).alias("label"),
+                                    wants.alias("wants")).observe(obs, F.count_if("wants").alias("n"))).drop("wants")
+        if obs.get["n"] == 0:
             break
-    out = _cut(labels.select(F.col("u").alias("vertex"), "label"))
-    both.unpersist()
-    return out
+    both.release()
+    return labels.withColumnRenamed("u", "vertex")

@@ -36,15 +36,14 @@ DUMP_RULES = {
 def _validate_table(name: str, df: DataFrame) -> DataFrame:
     required, (key, prefix), typed = DUMP_RULES[name]
     missing_cols = [c for c in required if c not in df.columns]
-    checks = {}
-    if key in df.columns:
-        checks["key"] = ~V.key_ok(key, prefix)
-        if name == PRINCIPALS and "nconst" in df.columns:
-            checks["key"] = checks["key"] | ~V.key_ok("nconst", V.PERSON_PREFIX)
+    # The checks of a missing column are listed too, as if it were all null.
+    df = df.withColumns({c: F.lit(None).cast("string") for c in missing_cols})
+    checks = {"key": ~V.key_ok(key, prefix)}
+    if name == PRINCIPALS:
+        checks["key"] = checks["key"] | ~V.key_ok("nconst", V.PERSON_PREFIX)
     for col, kind in typed.items():
-        if col in df.columns:
-            ok = V.is_int_text(col) if kind == "int" else V.is_float_text(col)
-            checks[f"typed:{col}"] = ~(V.is_missing(col) | ok)
+        ok = V.is_int_text(col) if kind == "int" else V.is_float_text(col)
+        checks[f"typed:{col}"] = ~(V.is_missing(col) | ok)
     aggs = [F.count(F.lit(1)).alias("rows")] + [
         F.count_if(F.coalesce(bad, F.lit(True))).alias(f"c{i}") for i, bad in enumerate(checks.values())]
     row = df.agg(*aggs)
@@ -157,21 +156,18 @@ def graph_schema(spark: SparkSession, folder: str) -> DataFrame:
 def relationship_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per relationship type, what a bulk load will see: rows, distinct
     start and end ids, parallel rows (copies of an earlier (start, end)
-    pair) and rows whose start or end is no node id. One scan per dump; the
-    per-pair counts combine map-side, so a hot start id costs one partial
-    count per partition."""
+    pair) and rows whose start or end is no node id. One scan per dump; pairs
+    are counted first, and their ends looked up afterwards."""
     d = load_dumps(spark, folder)
-    flagged = integrity.flag_ends(film.all_relationships(d), integrity.node_id_set(film.node_ids(d)))
-    pairs = flagged.groupBy("rel_type", "src", "dst").agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.col("_src_ok").isNull().cast("int")).alias("no_src"),
-        F.max(F.col("_dst_ok").isNull().cast("int")).alias("no_dst"))
+    pairs = film.all_relationships(d).groupBy("rel_type", "src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    flagged = integrity.flag_ends(pairs, integrity.node_id_set(film.node_ids(d)))
     starts = pairs.groupBy("rel_type", "src").agg(F.lit(1).alias("_s")).groupBy("rel_type") \
         .agg(F.count(F.lit(1)).alias("distinct_starts"))
     ends = pairs.groupBy("rel_type", "dst").agg(F.lit(1).alias("_e")).groupBy("rel_type") \
         .agg(F.count(F.lit(1)).alias("distinct_ends"))
-    totals = pairs.groupBy("rel_type").agg(
+    totals = flagged.groupBy("rel_type").agg(
         F.sum("n").alias("rows"), F.sum(F.col("n") - 1).alias("parallel"),
-        F.sum(F.when((F.col("no_src") + F.col("no_dst")) > 0, F.col("n")).otherwise(0)).alias("dangling"))
+        F.sum(F.when(F.col("_src_ok").isNull() | F.col("_dst_ok").isNull(), F.col("n")).otherwise(0)).alias("dangling"))
     return totals.join(starts, "rel_type").join(ends, "rel_type").select(
         "rel_type", "rows", "distinct_starts", "distinct_ends", "parallel", "dangling")
 

@@ -30,15 +30,6 @@ COLUMNS = {
     FEED: ["update_id", "tconst", "averageRating", "numVotes", "observed_at", "received_at"],
 }
 
-# Columns the film graph cannot be built without; the others are optional.
-REQUIRED = {
-    TITLES: ["tconst", "primaryTitle", "isAdult", "startYear", "endYear", "runtimeMinutes", "genres"],
-    RATINGS: ["tconst", "averageRating", "numVotes"],
-    NAMES: ["nconst", "primaryName", "birthYear", "deathYear"],
-    PRINCIPALS: ["tconst", "nconst", "category", "characters"],
-    FEED: COLUMNS[FEED],
-}
-
 # File names of the tab-separated form of each dump.
 TSV_FILES = {
     TITLES: "title.basics.tsv",
@@ -54,9 +45,6 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
         return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
     if fmt == "tsv":
         df = read_tsv(spark, os.path.join(folder, TSV_FILES[name]))
-        missing = [c for c in REQUIRED[name] if c not in df.columns]
-        if missing:
-            raise ValueError(f"{name}: missing required columns {missing}")
         return df.select(*[c for c in COLUMNS[name] if c in df.columns])
     raise ValueError(f"unknown format {fmt!r}")
 
