@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from reelgraph.functions import values as V
 from reelgraph.plans import film
-from reelgraph.sources.dumps import NAMES, PRINCIPALS, RATINGS, TITLES, read_table
+from reelgraph.sinks.bundle import exists
+from reelgraph.sources.dumps import EPISODES, NAMES, PRINCIPALS, RATINGS, TITLES, read_table
 
 
 # ---------------------------------------------------------------- building blocks
@@ -204,6 +205,43 @@ def career_spans(spark: SparkSession, folder: str) -> DataFrame:
         "span", (F.col("last_year") - F.col("first_year")).cast("int"))
 
 
+def person_career_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Longest gap between neighbouring credited years of every person with two
+    or more of them (the earliest one when equal), to find returns and credits
+    that belong to somebody else of that name."""
+    years = read_table(spark, folder, TITLES).select(
+        V.movie_id("tconst").alias("movie_id"), V.to_int("startYear").alias("year")).dropna().distinct()
+    active = credited_pairs(read_table(spark, folder, PRINCIPALS)).join(years, "movie_id") \
+        .select("person_id", "year").distinct()
+    before = F.lag("year").over(Window.partitionBy("person_id").orderBy("year"))
+    gaps = active.withColumn("before", before).filter(F.col("before").isNotNull())
+    longest = F.max(F.struct((F.col("year") - F.col("before")).alias("gap"), (-F.col("before")).alias("neg")))
+    return gaps.groupBy("person_id").agg(longest.alias("g")).select(
+        "person_id", "g.gap", (-F.col("g.neg")).alias("from_year"), (F.col("g.gap") - F.col("g.neg")).alias("to_year"))
+
+
+def title_episode_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Credits of every series and its episodes, per title and rolled up to the
+    series, where work on many episodes counts once. No rows without an episode
+    list.
+
+    Counts are taken per (series, person, type), then per (series, person), so a
+    series with a large share of all episodes is combined map-side."""
+    if not exists(spark, f"{folder}/{EPISODES}.parquet"):
+        return spark.createDataFrame([], "series_id bigint, episodes bigint, title_credits bigint, "
+                                         "series_credits bigint, people bigint")
+    listed = read_table(spark, folder, EPISODES).select(
+        V.movie_id("parentTconst").alias("series_id"), V.movie_id("tconst").alias("movie_id")).distinct()
+    series = listed.groupBy("series_id").agg(F.count(F.lit(1)).alias("episodes"))
+    titles = listed.unionByName(series.select("series_id", F.col("series_id").alias("movie_id"))).distinct()
+    work = titles.join(credits(read_table(spark, folder, PRINCIPALS)).distinct(), "movie_id")
+    counts = work.groupBy("series_id", "person_id", "rel_type").agg(F.count(F.lit(1)).alias("n")) \
+        .groupBy("series_id", "person_id").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("types")) \
+        .groupBy("series_id").agg(F.sum("n").alias("title_credits"), F.sum("types").alias("series_credits"),
+                                  F.count(F.lit(1)).alias("people"))
+    return series.join(counts, "series_id", "left").fillna(0)
+
+
 def heavy_hitter_people(spark: SparkSession, folder: str, share: float = 0.005) -> DataFrame:
     """People holding at least ``share`` of all credit rows, with exact
     counts. Counting is a map-side combined aggregation, so even a person

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgraph.functions import values as V
+from reelgraph.operators import transforms as TR
 from reelgraph.operators.graph import NodeTable, PropertyGraph, RelTable, node_table, rel_table
 from reelgraph.sources.dumps import FilmDumps
 
@@ -47,8 +48,8 @@ def categories_of(rel_type: str) -> list[str]:
 def movie_nodes(titles: DataFrame, ratings: DataFrame) -> NodeTable:
     """Every title row becomes a Movie carrying its rating; no filter on the
     kind of title. The join is on the exact key text."""
-    joined = titles.select("tconst", "startYear", "endYear", "isAdult", "primaryTitle", "runtimeMinutes") \
-        .join(ratings.select("tconst", "averageRating", "numVotes"), "tconst", "left")
+    joined = TR.enrich(titles.select("tconst", "startYear", "endYear", "isAdult", "primaryTitle", "runtimeMinutes"),
+                       ratings.select("tconst", "averageRating", "numVotes"), "tconst")
     return node_table(joined, V.movie_id("tconst"), [MOVIE], {
         "released": V.to_int("startYear"),
         "endDate": V.to_int("endYear"),
@@ -62,13 +63,13 @@ def movie_nodes(titles: DataFrame, ratings: DataFrame) -> NodeTable:
 
 def genre_names(titles: DataFrame) -> DataFrame:
     """(tconst, genre) per listed genre per title row."""
-    return titles.select("tconst", F.explode(V.split_list("genres")).alias("genre"))
+    return TR.explode_list(TR.split_list(titles, "genres"), "genres", ["tconst"], "genre")
 
 
 def genre_nodes(titles: DataFrame) -> NodeTable:
     """One Genre per distinct genre name (case-sensitive)."""
-    names = titles.select(F.explode(V.split_list("genres")).alias("name")).distinct()
-    return node_table(names, V.java_string_hash("name"), [GENRE], {"name": F.col("name")})
+    names = TR.dimension(TR.split_list(titles, "genres"), "genres")
+    return node_table(names, F.col("id"), [GENRE], {"name": F.col("name")})
 
 
 def person_nodes(names: DataFrame) -> NodeTable:
@@ -92,7 +93,7 @@ def credit_rels(principals: DataFrame, rel_type: str, roles: str = "comma",
     """Person -> Movie relationships of one credit type, one per matching
     credit row. ``ACTED_IN`` carries ``roles``: the characters text split on
     commas (``roles='comma'``) or parsed as JSON (``roles='json'``)."""
-    rows = principals.filter(F.col("category").isin(categories_of(rel_type)))
+    rows = TR.where_in(principals, "category", categories_of(rel_type))
     props = {}
     if rel_type == ACTED_IN:
         fn = V.split_list if roles == "comma" else V.json_string_list
@@ -105,7 +106,7 @@ def all_credits(principals: DataFrame) -> DataFrame:
     """(rel_type, src, dst) of every mapped credit row, all types at once from
     a single scan of the credits."""
     mapping = F.create_map(*[x for c, t in CREDIT_TYPES.items() for x in (F.lit(c), F.lit(t))])
-    return principals.filter(F.col("category").isin(list(CREDIT_TYPES))).select(
+    return TR.where_in(principals, "category", CREDIT_TYPES).select(
         mapping[F.col("category")].alias("rel_type"),
         V.person_id("nconst").alias("src"),
         V.movie_id("tconst").alias("dst"),

@@ -9,6 +9,8 @@ two on real and odd tables.
 
 from __future__ import annotations
 
+import re
+
 N = "'\\N'"  # the dump's missing-value marker as a SQL literal
 
 
@@ -352,6 +354,80 @@ BUNDLE_ROUNDTRIP_DIFF = """
 SELECT CAST(NULL AS VARCHAR) AS side, CAST(NULL AS VARCHAR) AS folder, CAST(NULL AS VARCHAR) AS line
 FROM title_basics WHERE false"""
 
+# The same node and genre rows as of the earlier release, under names with old_.
+_OLD = [(n, f"old_{n}") for n in ("movies", "genres", "people", "in_genre", "node_ids", "all_nodes", "ranked", "rels")]
+
+
+def _earlier(ctes: str) -> str:
+    for name, old in [("title_basics", "title_basics_prev"), ("name_basics", "name_basics_prev"), *_OLD]:
+        column = "(?<!nullif[(])(?<!match[(])(?<!replace[(])" if name == "genres" else ""  # also a column's name
+        ctes = re.sub(rf"{column}\b{name}\b", old, ctes)
+    return ctes
+
+
+_RELEASE = f"{MOVIES_CTE}, {GENRES_CTE}, {PEOPLE_CTE}, {IN_GENRE_CTE}, {RELS_CTE}, {NODE_IDS_CTE}, " + \
+    _ALL_NODES_CTE.replace("SELECT id, label, display,", "SELECT *, CAST(all_nodes AS VARCHAR) AS line,")
+_BOTH_RELEASES = f"{CREDITS_CTE}, {_RELEASE}, {_earlier(_RELEASE)}"
+
+BUNDLE_CHANGED_FOLDERS = f"""
+WITH {_BOTH_RELEASES},
+lines AS (""" + " UNION ALL ".join(
+    f"SELECT '{folder}' AS folder, CAST(x AS VARCHAR) AS line, {n} AS n FROM {old}{table} AS x"
+    for folder, table in [("Movie", "movies"), ("Genre", "genres"), ("Person", "people"), ("IN_GENRE", "in_genre")]
+    for n, old in [(1, ""), (-1, "old_")]) + f"""),
+d AS (SELECT folder, line, sum(n) AS n FROM lines GROUP BY ALL),
+folders AS (SELECT * FROM (VALUES {_FOLDER_VALUES}) AS t(folder, kind, header))
+SELECT folder, coalesce(sum(abs(n)), 0) > 0 AS changed, CAST(coalesce(sum(greatest(n, 0)), 0) AS BIGINT) AS added,
+       CAST(coalesce(sum(greatest(-n, 0)), 0) AS BIGINT) AS removed
+FROM folders LEFT JOIN d USING (folder) GROUP BY folder"""
+
+FILM_GRAPH_DELTA = f"""
+WITH {_BOTH_RELEASES},
+n AS (SELECT * FROM ranked WHERE rn = 1), o AS (SELECT * FROM old_ranked WHERE rn = 1),
+r AS (SELECT rel_type, src, dst, sum(s) AS s FROM (
+        SELECT *, 1 AS s FROM rels WHERE src IN (FROM node_ids) AND dst IN (FROM node_ids) UNION ALL
+        SELECT *, -1 FROM old_rels WHERE src IN (FROM old_node_ids) AND dst IN (FROM old_node_ids)) GROUP BY ALL)
+SELECT coalesce(n.label, o.label) AS folder,
+       CASE WHEN o.id IS NULL THEN 'add' WHEN n.id IS NULL THEN 'remove' ELSE 'change' END AS action,
+       coalesce(n.id, o.id) AS node_id, NULL::BIGINT AS start_id, NULL::BIGINT AS end_id
+FROM n FULL JOIN o ON n.id = o.id AND n.label = o.label WHERE n.line IS DISTINCT FROM o.line
+UNION ALL
+SELECT rel_type, CASE WHEN s > 0 THEN 'add' ELSE 'remove' END, NULL, src, dst
+FROM (SELECT *, unnest(range(CAST(abs(s) AS BIGINT))) FROM r WHERE s <> 0)"""
+
+FEATURE_FILM_BUNDLE = f"""
+WITH {CREDITS_CTE}, {_RELEASE},
+n AS (SELECT id, label FROM ranked WHERE rn = 1),
+films AS (SELECT id FROM n WHERE label = 'Movie'
+          AND id IN (SELECT {_mid('tconst')} FROM title_basics WHERE titleType = 'movie')),
+k AS (SELECT *, CASE rel_type WHEN 'IN_GENRE' THEN src ELSE dst END AS film,
+             CASE rel_type WHEN 'IN_GENRE' THEN dst ELSE src END AS other FROM rels),
+kept AS (SELECT * FROM k WHERE film IN (FROM films) AND other IN (SELECT id FROM n)),
+counts AS (SELECT label AS folder, count(*) AS c FROM n
+           WHERE id IN (FROM films) OR id IN (SELECT other FROM kept) GROUP BY label
+           UNION ALL SELECT rel_type, count(*) FROM kept GROUP BY rel_type),
+folders AS (SELECT * FROM (VALUES {_FOLDER_VALUES}) AS t(folder, kind, header))
+SELECT folder, kind, header, coalesce(c, 0) AS rows FROM folders LEFT JOIN counts USING (folder)"""
+
+PERSON_CAREER_GAPS = f"""
+WITH {CREDITS_CTE},
+y AS (SELECT DISTINCT person_id, {_int('startYear')} AS year
+      FROM credits JOIN title_basics ON movie_id = {_mid('title_basics.tconst')} WHERE {_miss('startYear')} IS NOT NULL),
+g AS (SELECT person_id, year AS to_year, lag(year) OVER (PARTITION BY person_id ORDER BY year) AS from_year FROM y)
+SELECT person_id, to_year - from_year AS gap, from_year, to_year FROM g WHERE from_year IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY to_year - from_year DESC, from_year) = 1"""
+
+TITLE_EPISODE_ROLLUP = f"""
+WITH {CREDITS_CTE},
+e AS (SELECT DISTINCT {_mid('parentTconst')} AS series_id, {_mid('tconst')} AS movie_id FROM title_episode),
+t AS (SELECT * FROM e UNION SELECT series_id, series_id FROM e),
+c AS (SELECT series_id, count(DISTINCT (movie_id, person_id, rel_type)) AS title_credits,
+             count(DISTINCT (person_id, rel_type)) AS series_credits, count(DISTINCT person_id) AS people
+      FROM t JOIN credits USING (movie_id) GROUP BY series_id)
+SELECT series_id, count(*) AS episodes, coalesce(any_value(title_credits), 0) AS title_credits,
+       coalesce(any_value(series_credits), 0) AS series_credits, coalesce(any_value(people), 0) AS people
+FROM e LEFT JOIN c USING (series_id) GROUP BY series_id"""
+
 ORPHAN_RATINGS = """
 SELECT r.tconst, r.averageRating, r.numVotes FROM title_ratings r
 WHERE NOT EXISTS (SELECT 1 FROM title_basics t WHERE t.tconst = r.tconst)"""
@@ -527,14 +603,30 @@ FROM o WHERE k = 1"""
 MOVIE_RATING_MERGE = f"""
 WITH {MOVIES_CTE}, {FEED_CTE}, {VALID_FEED_CTE},
 o AS (SELECT *, row_number() OVER (PARTITION BY tconst ORDER BY observed_at DESC, update_id DESC) AS k FROM valid),
-s AS (SELECT {_mid('tconst')} AS id, observed_at, rating, CAST(votes AS INTEGER) AS votes FROM o WHERE k = 1),
-b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY observed_at DESC, rating DESC,
-                                                   votes DESC) AS k FROM s) WHERE k = 1)
+s AS (SELECT {_mid('tconst')} AS id, observed_at, update_id, rating, CAST(votes AS INTEGER) AS votes FROM o WHERE k = 1),
+b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY observed_at DESC, update_id DESC) AS k
+                     FROM s) WHERE k = 1)
 SELECT m.id, released, endDate, isAdult, title, duration,
        CASE WHEN b.id IS NOT NULL THEN b.rating ELSE m.averageRating END AS averageRating,
        CASE WHEN b.id IS NOT NULL THEN b.votes ELSE m.numVotes END AS numVotes
 FROM movies m LEFT JOIN b ON m.id = b.id"""
 
+RATING_FEED_BACKFILL = f"""
+WITH s AS ({RATING_UPDATE_STREAM})
+SELECT tconst, averageRating, numVotes, observed_at, observations, averageRating AS state_averageRating,
+       numVotes AS state_numVotes, observed_at AS state_observed_at, observations AS state_observations,
+       false AS drifted
+FROM s"""
+
+BUNDLE_RATING_REFRESH = f"""
+WITH {FEED_CTE}, {VALID_FEED_CTE}, {MOVIES_CTE},
+s AS (SELECT {_mid('tconst')} AS id, rating, CAST(votes AS INTEGER) AS votes FROM valid
+      QUALIFY row_number() OVER (PARTITION BY {_mid('tconst')} ORDER BY observed_at DESC, update_id DESC) = 1)
+SELECT id AS movie_id, averageRating AS old_averageRating, numVotes AS old_numVotes, rating AS averageRating,
+       votes AS numVotes
+FROM movies JOIN s USING (id)
+WHERE averageRating IS DISTINCT FROM rating OR numVotes IS DISTINCT FROM votes"""
+
 TITLE_SIMILARITY_BY_CAST = f"""
 WITH {CREDITS_CTE}, {ACTED_CTE},
 size AS (SELECT movie_id, count(*) AS n FROM acted GROUP BY movie_id),
@@ -631,6 +723,13 @@ REFERENCE_SQL = {
     "film_graph_bundle": FILM_GRAPH_BUNDLE,
     "film_graph_bundle_clean": FILM_GRAPH_BUNDLE_CLEAN,
     "bundle_roundtrip_diff": BUNDLE_ROUNDTRIP_DIFF,
+    "bundle_changed_folders": BUNDLE_CHANGED_FOLDERS,
+    "film_graph_delta": FILM_GRAPH_DELTA,
+    "feature_film_bundle": FEATURE_FILM_BUNDLE,
+    "person_career_gaps": PERSON_CAREER_GAPS,
+    "title_episode_rollup": TITLE_EPISODE_ROLLUP,
+    "rating_feed_backfill": RATING_FEED_BACKFILL,
+    "bundle_rating_refresh": BUNDLE_RATING_REFRESH,
     "orphan_ratings": ORPHAN_RATINGS,
     "unrated_title_share": UNRATED_TITLE_SHARE,
     "repeated_credit_rows": REPEATED_CREDIT_ROWS,

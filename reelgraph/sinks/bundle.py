@@ -38,6 +38,10 @@ IMPORT_TYPES = {
     T.StringType: "string",
 }
 ARRAY_DELIMITER = "|"
+#: Quotes are doubled and padding is kept.
+CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+#: Data lines of one part file; the reader takes a task per file.
+PART_LINES = 5_000_000
 _FORBIDDEN = (",", ":", "/", "|")
 
 
@@ -204,16 +208,19 @@ def write_table(df: DataFrame, path: str, header: str) -> int:
     obs = Observation(f"rows-{uuid.uuid4().hex[:8]}")
     (
         df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        .write.mode("error")
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        .write.mode("error").options(**CSV_OPTIONS, maxRecordsPerFile=PART_LINES)
         .csv(path)
     )
     write_text(df.sparkSession, f"{path}/header.csv", header)
     return int(obs.get["rows"])
 
 
+def data_lines(df: DataFrame, folder: str) -> DataFrame:
+    """(folder, line): the rows of a folder as the data lines that are written."""
+    return df.select(F.lit(folder).alias("folder"), F.to_csv(F.struct(*[F.col(f"`{c}`") for c in df.columns]),
+                                                             CSV_OPTIONS).alias("line"))
+
+
 def write_folders(spark: SparkSession, specs: list[FolderSpec], root: str,
                   parallel: int = 4) -> dict[str, int]:
     """Write every folder under ``root``; independent folders are submitted
@@ -236,10 +243,7 @@ def write_split_folders(df: DataFrame, by: str, headers: dict[str, str], root: s
     counted = df.observe(obs, *[F.count_if(F.col(by) == f).alias(f) for f in headers])
     tmp = f"{root.rstrip('/')}/_split-{uuid.uuid4().hex[:12]}"
     (
-        counted.write.mode("error").partitionBy(by)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        counted.write.mode("error").partitionBy(by).options(**CSV_OPTIONS, maxRecordsPerFile=PART_LINES)
         .csv(tmp)
     )
     for folder, header in headers.items():

@@ -9,12 +9,13 @@ with commas, quotes and padding returns exactly.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgraph.operators.graph import NodeTable, PropertyGraph, RelTable
-from reelgraph.sinks.bundle import ARRAY_DELIMITER, list_dirs, read_text
+from reelgraph.sinks.bundle import ARRAY_DELIMITER, data_lines, list_dirs, read_text
 
 # Spark type of each import type.
 SPARK_TYPES = {
@@ -99,6 +100,17 @@ def bundle_folders(spark: SparkSession, path: str) -> list[str]:
     return list_dirs(spark, f"{path.rstrip('/')}/csv")
 
 
+def bundle_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(folder, line) of every data line, rendered anew from its typed values."""
+    frames = []
+    for folder in bundle_folders(spark, path):
+        header, df = read_folder(spark, path, folder)
+        lists = {n: F.nullif(F.array_join(F.col(f"`{n}`").cast("array<string>"), ARRAY_DELIMITER), F.lit(""))
+                 for n, typ in header.props if typ.endswith("[]")}
+        frames.append(data_lines(df.withColumns(lists) if lists else df, folder))
+    return reduce(DataFrame.unionByName, frames)
+
+
 def read_bundle_rows(spark: SparkSession, path: str) -> DataFrame:
     """Every data line of every folder as (folder, node_id, start_id, end_id,
     tag, props), props mapping each property to its typed value as text."""

@@ -8,7 +8,7 @@ selected, so a Parquet scan reads just those columns.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +19,7 @@ RATINGS = "title_ratings"
 NAMES = "name_basics"
 PRINCIPALS = "title_principals"
 FEED = "rating_updates"
+EPISODES = "title_episode"
 
 # Columns of each dump that the film graph reads.
 COLUMNS = {
@@ -67,3 +68,10 @@ def load_dumps(spark: SparkSession, folder: str, fmt: str = "parquet") -> FilmDu
         names=read_table(spark, folder, NAMES, fmt),
         principals=read_table(spark, folder, PRINCIPALS, fmt),
     )
+
+
+def load_previous_dumps(spark: SparkSession, folder: str) -> FilmDumps:
+    """The dumps as of the earlier release: titles and people from their
+    ``_prev`` tables, ratings and credits as they are."""
+    return replace(load_dumps(spark, folder), titles=read_table(spark, folder, f"{TITLES}_prev"),
+                   names=read_table(spark, folder, f"{NAMES}_prev"))

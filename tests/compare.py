@@ -7,7 +7,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["title_basics", "title_ratings", "name_basics", "title_principals", "rating_updates"]
+TABLES = ["title_basics", "title_ratings", "name_basics", "title_principals", "rating_updates", "title_episode",
+          "title_basics_prev", "name_basics_prev"]
 
 
 def duck(folder):
