@@ -27,6 +27,9 @@ def build_session(master: str | None = None, app: str = "reelgraph", **conf: str
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # Stream state may outgrow an executor's memory.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         # Checkpoints of finished rounds go once nothing refers to them.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
