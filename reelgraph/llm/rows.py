@@ -70,10 +70,15 @@ def add_columns(docs: DataFrame, schema: str, compute: Callable[[pa.RecordBatch]
 
 
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ROWS; an empty batch stays."""
+    """The same rows in batches of at most ROWS; an empty batch stays.
+
+    Memory of batches that are done goes back to the system, as workers live on
+    between tasks and share the executor's memory with its JVM."""
     for batch in batches:
         for at in range(0, max(1, batch.num_rows), ROWS):
             yield batch.slice(at, ROWS)
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def groups_of(items: Sequence[bytes], size: int) -> Iterator[list[bytes]]:
