@@ -42,6 +42,24 @@ def test_repeated_passage_goes_and_clean_text_stays(spark):
         assert out[i].text == "\n".join(x) and out[i].n_removed == len(passage)
 
 
+def without_repeats(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    return {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(docs).collect()}
+
+
+def test_repeated_short_lines_go(spark):
+    draw = random.Random(8)
+    rows, rest = [], {}
+    for words in (1, 2, 3):
+        for k in range(10):
+            passage = prose(draw, 60 // words, words)
+            for copy in range(2):
+                own, key = prose(draw, 8), len(rows)
+                rows.append((key, "\n".join(own[:4] + passage + own[4:])))
+                rest[key] = "\n".join(own) if copy else rows[-1][1]
+    assert without_repeats(spark, rows) == rest
+
+
 def test_benchmark_items_are_found_inside_long_documents(spark):
     draw = random.Random(6)
     items = [" ".join(prose(draw, n)) for n in (2, 3, 5, 9)] + ["only four words here"]
