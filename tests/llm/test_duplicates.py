@@ -60,6 +60,19 @@ def test_repeated_short_lines_go(spark):
     assert without_repeats(spark, rows) == rest
 
 
+def test_passage_goes_whose_lines_stand_alone_in_earlier_documents(spark):
+    draw = random.Random(9)
+    rows, rest = [], {}
+    for _ in range(10):
+        passage = prose(draw, 6, 12)
+        texts = ["\n".join([*prose(draw, 2), line, *prose(draw, 2)]) for line in passage for _ in range(3)]
+        own = prose(draw, 8), prose(draw, 8)
+        texts += ["\n".join(x[:4] + passage + x[4:]) for x in own]
+        rest |= dict(enumerate(texts[:-1] + ["\n".join(own[1])], len(rows)))
+        rows += enumerate(texts, len(rows))
+    assert without_repeats(spark, rows) == rest
+
+
 def test_benchmark_items_are_found_inside_long_documents(spark):
     draw = random.Random(6)
     items = [" ".join(prose(draw, n)) for n in (2, 3, 5, 9)] + ["only four words here"]
