@@ -73,6 +73,23 @@ def test_passage_goes_whose_lines_stand_alone_in_earlier_documents(spark):
     assert without_repeats(spark, rows) == rest
 
 
+def test_passages_of_few_long_lines_go(spark):
+    draw = random.Random(10)
+    rows, rest = [], {}
+    for lines, words in ((3, 20), (2, 30), (1, 60)):
+        for _ in range(15):
+            passage = prose(draw, lines, words)
+            for copy in range(2):
+                own, key = prose(draw, 8), len(rows)
+                rows.append((key, "\n".join(own[:4] + passage + own[4:])))
+                rest[key] = "\n".join(own) if copy else rows[-1][1]
+    inside = " ".join(prose(draw, 1, 80))[:-1]
+    rows += [(len(rows) + k, " ".join(x[:-1] for x in (*prose(draw, 1, 40), inside, *prose(draw, 1, 40)))) for k in range(2)]
+    got = without_repeats(spark, rows)
+    assert len(got.pop(len(rows) - 1).split()) < 80 + 40 and got.pop(len(rows) - 2) == rows[-2][1]
+    assert got == rest
+
+
 def test_benchmark_items_are_found_inside_long_documents(spark):
     draw = random.Random(6)
     items = [" ".join(prose(draw, n)) for n in (2, 3, 5, 9)] + ["only four words here"]
