@@ -73,3 +73,17 @@ def test_toxic_sentences_are_found_from_document_labels():
         scores = model.sentence_scores(text)
         assert (1 - np.prod(1 - scores) >= 0.7) == bool(label)
         assert [any(w in s for w in insults) for s in toxicity.sentences(text)] == (scores >= 0.5).tolist()
+
+
+def test_tables_and_strewn_symbols_are_rejected_however_frequent(spark):
+    # Texts are made up for the test, also the corrupted ones.
+    draw = random.Random(12)
+    words = ["".join(draw.choice(("st", "r", "n", "l", "th")) + draw.choice("aeiou") for _ in range(draw.randint(1, 3))) for _ in range(400)]
+    plain = [draw.choices(words, k=draw.randint(60, 200)) for _ in range(200)]
+    texts = [" ".join(x) for x in plain[:150]] + [" | ".join(x) for x in plain[150:175]]
+    texts += [" ".join(w + draw.choice(("###", "$$$", "%%%")) * (k % 2) for k, w in enumerate(x)) for x in plain[175:]]
+    texts.append(" ".join(plain[0][:30]) + " 5 % " + " ".join(plain[1][:30]))
+    rows = [(i, "en", text) for i, text in enumerate(texts)]
+    judged = quality.judge(quality.measure(spark.createDataFrame(rows, "doc_id long, lang string, text string"))).collect()
+    kept = {r.doc_id for r in judged if r.kept}
+    assert not kept & set(range(150, 200)) and len(kept & set(range(150))) >= 148 and 200 in kept
