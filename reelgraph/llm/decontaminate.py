@@ -4,7 +4,8 @@ Test items are short and documents long, so an item's MinHash says little
 about a whole document. Items are therefore partitioned by size, and every
 document is cut into overlapping windows of about the size of each partition:
 a window that holds an item resembles it, and one of their minima is then
-nearly always equal. Items whose minimum a window shares are candidates; they
+nearly always equal. Very short items seldom own a minimum of a window, so they
+are looked up by every shingle instead. Items found either way are candidates; they
 count if at least 80% of their five-word shingles occur in the document.
 
 Items come in blocks of bounded size, each broadcast and held against all
@@ -32,8 +33,9 @@ SHINGLE = 5
 CONTAINMENT = 0.8
 #: Minima kept for each item and window: an item at 80% in the widest window is missed once in 10,000.
 MINIMA = 40
-#: Shingles of the items of the smallest size partition; each next one holds items up to twice as long.
-SMALLEST = 16
+#: Most shingles of an item that is looked up by all of them. The size partitions begin above; each holds items
+#: up to twice as long as the one before.
+SHORT = 8
 ITEMS_PER_BLOCK = 20_000
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 PUNCTUATION = b".,;:!?'\"()[]{}-_*"
@@ -66,15 +68,17 @@ def minima(hashes: np.ndarray, stride: int) -> np.ndarray:
 
 
 def partition_of(size: int) -> int:
-    """Longest item, in shingles, of the size partition of an item."""
-    longest = SMALLEST
+    """Longest item, in shingles, of the size partition of an item; 0 for short items."""
+    if size <= SHORT:
+        return 0
+    longest = 2 * SHORT
     while longest < size:
         longest *= 2
     return longest
 
 
 class Items:
-    """A block of benchmark items: sorted minima by size partition, and exact shingles."""
+    """A block of benchmark items: sorted minima (or all hashes of short items) by size partition, and exact shingles."""
 
     def __init__(self, ids: list, words: list[list[bytes]]):
         self.ids = ids
@@ -82,18 +86,19 @@ class Items:
         found: dict[int, list[tuple[np.ndarray, int]]] = {}
         for at, w in enumerate(words):
             hashes = shingle_hashes(w)
-            found.setdefault(partition_of(len(hashes)), []).append(((hashes * FACTORS).min(axis=1), at))
+            longest = partition_of(len(hashes))
+            found.setdefault(longest, []).append(((hashes * FACTORS).min(axis=1) if longest else hashes, at))
         self.partitions = {}
         for longest, items in found.items():
             keys = np.concatenate([k for k, _ in items])
             order = np.argsort(keys, kind="stable")
-            self.partitions[longest] = keys[order], np.repeat([at for _, at in items], MINIMA)[order]
+            self.partitions[longest] = keys[order], np.repeat([at for _, at in items], [len(k) for k, _ in items])[order]
 
     def candidates(self, hashes: np.ndarray) -> set[int]:
-        """Items that share a minimum with a window of their size."""
+        """Items that share a minimum with a window of their size, and short ones that share a shingle."""
         out: set[int] = set()
         for longest, (keys, items) in self.partitions.items():
-            wanted = minima(hashes, longest).reshape(-1)
+            wanted = minima(hashes, longest).reshape(-1) if longest else hashes
             first = np.searchsorted(keys, wanted)
             hit = keys[np.minimum(first, len(keys) - 1)] == wanted
             for low, high in set(zip(first[hit].tolist(), np.searchsorted(keys, wanted[hit], "right").tolist())):

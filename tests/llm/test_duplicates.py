@@ -100,3 +100,12 @@ def test_benchmark_items_are_found_inside_long_documents(spark):
     found = decontaminate.find_items(spark.createDataFrame(rows, "doc_id long, text string"),
                                      spark.createDataFrame(list(enumerate(items)), "item_id long, text string"), block=2)
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i % 4) for i in range(5)}
+
+
+def test_very_short_benchmark_items_are_found():
+    draw = random.Random(14)
+    texts = [" ".join(prose(draw, 1, n)) for n in range(5, 13) for _ in range(40)]
+    items = decontaminate.Items(list(range(len(texts))), [decontaminate.normal_words(t.encode()) for t in texts])
+    for i, text in enumerate(texts):
+        document = " ".join([*prose(draw, 20), text, *prose(draw, 20)])
+        assert items.contained(document.encode(), 0.8) == [(i, 1.0)]
