@@ -156,9 +156,13 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DIS
 
 
 def one_of_each(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` with only the row of the smallest id of each component."""
-    found = near_duplicates(docs, shingle, distance, id_col)
-    return docs.join(found.filter(F.col(id_col) == F.col("component_id")).select(id_col).distinct(), id_col, "left_semi")
+    """``docs`` with one row of each component: that of the smallest id, and a single one if several have it.
+
+    A row without an id stays if no other row of its component does; rows with an id go first."""
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    found = near_duplicates(rows, shingle, distance, "_row").join(rows.select("_row", id_col), "_row")
+    least = F.min(F.struct(F.col(id_col).isNull().alias("no_id"), id_col, "_row")).alias("least")
+    return rows.join(found.groupBy("component_id").agg(least).select("least._row"), "_row", "left_semi").drop("_row")
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

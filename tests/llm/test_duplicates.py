@@ -109,3 +109,11 @@ def test_very_short_benchmark_items_are_found():
     for i, text in enumerate(texts):
         document = " ".join([*prose(draw, 20), text, *prose(draw, 20)])
         assert items.contained(document.encode(), 0.8) == [(i, 1.0)]
+
+
+def test_one_row_of_each_component_stays_also_without_ids(spark):
+    draw = random.Random(15)
+    a, b, c = (" ".join(prose(draw, 30)) for _ in range(3))
+    rows = [(None, a), (None, b), (None, b), (3, c), (3, c), (None, c), (4, c)]
+    out = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in out) == sorted([(0, a), (0, b), (3, c)])
