@@ -8,9 +8,9 @@ are counted exactly, word by word, over all documents.
 
 The first pass knows phrases by a 64-bit hash. Its result reaches the second one
 as a bit set of fixed size. In a very large corpus the set lets more phrases
-through that turn out to be rare; the counts stay the same. From ``least``
-shards on, the lowered support is one; the shards' counts then add up to the
-phrase's own, and what stays below ``least`` is no candidate.
+through that turn out to be rare; the counts stay the same. In a language of
+some million words the lowered support is one; the shards' counts then add up to
+the phrase's own, and what stays below ``least`` is no candidate.
 
 Texts are read in lower case (A-Z). Punctuation and line breaks end a phrase;
 blanks and tabs separate words. A null text is empty, a null language is
@@ -33,8 +33,9 @@ TOP = 2_000
 #: A pair is no phrase of its own if a longer one makes up so many hundredths of it.
 COVERED = 50
 UNKNOWN = "und"
-#: Words of a shard, and bits for the number of a word in it: three fit into one integer.
-SHARD_WORDS = 1 << 22
+#: Words of a shard, and how many of them at most count towards its support.
+SHARD_WORDS, SHARE_WORDS = 1 << 22, 1 << 18
+#: Bits for the number of a word in a shard: three fit into one integer.
 WORD_BITS = 21
 #: A longer text is read in parts; a shard with so many different words is full.
 LONG_TEXT = (1 << WORD_BITS - 1) - 4
@@ -135,9 +136,9 @@ def candidate_set(docs: DataFrame, words: dict[str, int], least: int) -> np.ndar
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, shard.numbers), np.uint64, len(shard.numbers))
         for lang, phrases, counts in shard.phrases():
             if phrases.shape[1] == 1:
-                own = min(SHARD_WORDS, int(counts.sum()))  # a lower support is complete as well
+                own = min(SHARE_WORDS, int(counts.sum()))  # a lower support is complete as well
             often = counts >= -(-least * own // max(1, words[lang]))
-            complete = words[lang] >= least * SHARD_WORDS  # no shard holds anything back
+            complete = words[lang] >= least * SHARE_WORDS  # no shard holds anything back
             reach = counts[often] if complete else np.full(int(often.sum()), least)
             yield from in_batches(int(often.sum()), shard.keys(lang, phrases[often], hashes).view(np.int64),
                                   np.minimum(reach, least).astype(np.int32), names=["key", "reach"])

@@ -51,6 +51,7 @@ def rows():
 @pytest.mark.parametrize("shard_words, long_text", [(1 << 22, 1 << 20), (50, 1 << 20), (300, 7)])
 def test_phrases_equal_a_plain_count(spark, monkeypatch, shard_words, long_text):
     monkeypatch.setattr(phrases, "SHARD_WORDS", shard_words)
+    monkeypatch.setattr(phrases, "SHARE_WORDS", shard_words)
     monkeypatch.setattr(phrases, "LONG_TEXT", long_text)
     made = rows()
     docs = spark.createDataFrame(made, SCHEMA).repartition(3)
