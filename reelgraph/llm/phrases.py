@@ -34,7 +34,7 @@ TOP = 2_000
 COVERED = 50
 UNKNOWN = "und"
 #: Words of a shard, and how many of them at most count towards its support.
-SHARD_WORDS, SHARE_WORDS = 1 << 22, 1 << 18
+SHARD_WORDS, SHARE_WORDS = 6 << 20, 1 << 18
 #: Bits for the number of a word in a shard: three fit into one integer.
 WORD_BITS = 21
 #: A longer text is read in parts; a shard with so many different words is full.
