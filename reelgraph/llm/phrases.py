@@ -65,7 +65,7 @@ class Shard:
 
     def add(self, lang: str, words: list[bytes], ahead: int) -> None:
         """Takes in words; with the last ``ahead`` of them no phrase begins, as they come again."""
-        numbers = np.array([*map(self.numbers.__getitem__, words), 0], np.int64)
+        numbers = np.array([*map(self.numbers.__getitem__, words), 0], np.int32)
         begins = np.arange(len(numbers)) < len(words) - ahead
         self.read.setdefault(lang, []).append((numbers, begins))
         self.size += len(words)
@@ -73,28 +73,33 @@ class Shard:
     def full(self) -> bool:
         return self.size >= SHARD_WORDS or len(self.numbers) >= LONG_TEXT
 
-    def phrases(self) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-        """For each language and length the distinct phrases, one row of word numbers each, and their counts."""
+    def phrases(self) -> Iterator[tuple[str, int, np.ndarray, np.ndarray]]:
+        """For each language and length the distinct phrases, as packed word numbers, and their counts."""
         for lang, parts in self.read.items():
             words, begins = map(np.concatenate, zip(*parts))
-            packed, whole = words, begins & (words > 0)
+            packed, whole = words.astype(np.int64), begins & (words > 0)
             for size in (1, 2, 3):
                 if size > 1:
-                    packed = packed[:-1] << WORD_BITS | words[size - 1:]
+                    packed = packed[:-1]
+                    packed <<= WORD_BITS
+                    packed |= words[size - 1:]
                     whole = whole[:-1] & (words[size - 1:] > 0)
-                found, counts = np.unique(packed[whole], return_counts=True)
-                shifts = WORD_BITS * np.arange(size - 1, -1, -1)
-                yield lang, found[:, None] >> shifts & (1 << WORD_BITS) - 1, counts
+                yield lang, size, *np.unique(packed[whole], return_counts=True)
 
-    def keys(self, lang: str, phrases: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    def keys(self, lang: str, size: int, packed: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """64-bit hashes that phrases of a language have in every shard."""
-        out = np.full(len(phrases), xxhash.xxh3_64_intdigest(lang.encode()) ^ phrases.shape[1], np.uint64)
-        for place in range(phrases.shape[1]):
-            out = (out ^ hashes[phrases[:, place]]) * FACTORS[place]
+        out = np.full(len(packed), xxhash.xxh3_64_intdigest(lang.encode()) ^ size, np.uint64)
+        for place in range(size):
+            out ^= hashes[word_at(packed, size, place)]
+            out *= FACTORS[place]
             out ^= out >> np.uint64(32)
         return out
 
 
+def word_at(packed: np.ndarray, size: int, place: int) -> np.ndarray:
+    return packed >> WORD_BITS * (size - 1 - place) & (1 << WORD_BITS) - 1
+
+
 def by_shard(docs: DataFrame, schema: str, result: Callable[[Shard], Iterator[pa.RecordBatch]]) -> DataFrame:
     """What ``result`` makes of every shard of (language, text)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,11 +118,6 @@ def by_shard(docs: DataFrame, schema: str, result: Callable[[Shard], Iterator[pa
     return docs.mapInArrow(run, schema)
 
 
-def in_batches(size: int, *columns: np.ndarray, names: list[str]) -> Iterator[pa.RecordBatch]:
-    for at in range(0, size, 1 << 16):
-        yield pa.RecordBatch.from_arrays([pa.array(c[at: at + (1 << 16)]) for c in columns], names=names)
-
-
 def count_words(docs: DataFrame) -> DataFrame:
     """(lang, n): all words of each language."""
     blank = bytes(32 if c == 0xFF else c for c in READ)
@@ -134,14 +134,16 @@ def candidate_set(docs: DataFrame, words: dict[str, int], least: int) -> np.ndar
     """Bit set of the hashes of phrases that may occur ``least`` times."""
     def mine(shard: Shard) -> Iterator[pa.RecordBatch]:
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, shard.numbers), np.uint64, len(shard.numbers))
-        for lang, phrases, counts in shard.phrases():
-            if phrases.shape[1] == 1:
+        for lang, size, phrases, counts in shard.phrases():
+            if size == 1:
                 own = min(SHARE_WORDS, int(counts.sum()))  # a lower support is complete as well
             often = counts >= -(-least * own // max(1, words[lang]))
+            phrases, counts = phrases[often], counts[often]
             complete = words[lang] >= least * SHARE_WORDS  # no shard holds anything back
-            reach = counts[often] if complete else np.full(int(often.sum()), least)
-            yield from in_batches(int(often.sum()), shard.keys(lang, phrases[often], hashes).view(np.int64),
-                                  np.minimum(reach, least).astype(np.int32), names=["key", "reach"])
+            reach = np.minimum(counts, least).astype(np.int32) if complete else np.full(len(counts), least, np.int32)
+            for at in range(0, len(phrases), 1 << 16):
+                keys = shard.keys(lang, size, phrases[at: at + (1 << 16)], hashes)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(reach[at: at + (1 << 16)])], names=["key", "reach"])
 
     low = F.col("key").bitwiseAND(F.lit((1 << SET_BITS) - 1)).cast("int")
     found = by_shard(docs, "key long, reach int", mine).repartition("key").groupBy("key").agg(F.sum("reach").alias("reach")) \
@@ -170,16 +172,15 @@ def frequent_phrases(docs: DataFrame, words: dict[str, int], least: int = LEAST)
     def count(shard: Shard) -> Iterator[pa.RecordBatch]:
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, shard.numbers), np.uint64, len(shard.numbers))
         names = np.array(list(shard.numbers), object)
-        for lang, phrases, counts in shard.phrases():
-            low = (shard.keys(lang, phrases, hashes) & np.uint64((1 << SET_BITS) - 1)).astype(np.int64)
-            there = held.value[low >> 3] >> (7 - (low & 7)).astype(np.uint8) & 1 == 1
-            phrases, counts = phrases[there], counts[there]
-            for at in range(0, len(counts), 1 << 16):
-                some = phrases[at: at + (1 << 16)]
-                text = pa.array(map(b" ".join, names[some]), pa.binary()).cast(pa.string())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(some), pa.string()), text, pa.array(np.full(len(some), some.shape[1], np.int32)),
-                     pa.array(counts[at: at + (1 << 16)])], names=["lang", "phrase", "size", "n"])
+        for lang, size, phrases, counts in shard.phrases():
+            for at in range(0, len(phrases), 1 << 18):
+                some, n = phrases[at: at + (1 << 18)], counts[at: at + (1 << 18)]
+                low = (shard.keys(lang, size, some, hashes) & np.uint64((1 << SET_BITS) - 1)).astype(np.int64)
+                there = held.value[low >> 3] >> (7 - (low & 7)).astype(np.uint8) & 1 == 1
+                some, n = some[there], n[there]
+                text = pa.array(map(b" ".join, zip(*(names[word_at(some, size, place)] for place in range(size)))), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), text.cast(pa.string()),
+                                                  pa.array(np.full(len(n), size, np.int32)), pa.array(n)], names=["lang", "phrase", "size", "n"])
 
     return by_shard(docs, "lang string, phrase string, size int, n long", count) \
         .groupBy("lang", "phrase", "size").agg(F.sum("n").alias("f")).filter(F.col("f") >= least)
