@@ -17,6 +17,7 @@ from reelgraph.functions import values as V
 
 # Converters of the dump value rules, by declared type.
 CONVERTERS = {
+    "key": lambda column: column,
     "string": V.to_text,
     "boolean": V.to_bool,
     "float": V.to_float,
@@ -29,8 +30,8 @@ def project(df: DataFrame, fields: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Select, rename and type a raw table in one ``select``.
 
     ``fields`` maps an output name to ``(source column, type)`` with type one
-    of ``string``, ``boolean``, ``float``, ``int`` or ``list``. A malformed
-    number fails the job."""
+    of ``key`` (text as it is), ``string``, ``boolean``, ``float``, ``int`` or
+    ``list``. A malformed number fails the job."""
     return df.select(*[CONVERTERS[kind](F.col(src)).alias(out) for out, (src, kind) in fields.items()])
 
 

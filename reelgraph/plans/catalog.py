@@ -19,7 +19,7 @@ from reelgraph.sources.dumps import FEED, NAMES, PRINCIPALS, RATINGS, TITLES, lo
 
 # Typed form of title_basics, by the dump value rules.
 TITLE_FIELDS = {
-    "tconst": ("tconst", "string"),
+    "tconst": ("tconst", "key"),
     "titleType": ("titleType", "string"),
     "primaryTitle": ("primaryTitle", "string"),
     "originalTitle": ("originalTitle", "string"),
@@ -33,8 +33,7 @@ TITLE_FIELDS = {
 
 def typed_titles(spark: SparkSession, folder: str) -> DataFrame:
     """title_basics with its columns typed; tconst stays text."""
-    titles = read_table(spark, folder, TITLES)
-    return project(titles, TITLE_FIELDS).withColumn("tconst", F.col("tconst"))
+    return project(read_table(spark, folder, TITLES), TITLE_FIELDS)
 
 
 def namespaced_ids(spark: SparkSession, folder: str) -> DataFrame:

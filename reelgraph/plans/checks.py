@@ -82,11 +82,11 @@ def input_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def dangling_rels(spark: SparkSession, folder: str) -> DataFrame:
     """Relationships whose start or end is not a node id of any label. All
-    relationship types come from one scan per dump and are checked against
-    the node ids with two joins in total; adaptive execution broadcasts the
-    id side only when its measured size is small."""
+    relationship types come from one scan per dump. They are looked up in a
+    bitmap of the node ids where that is small enough, else joined with the ids."""
     d = load_dumps(spark, folder)
-    return integrity.rejects_of(integrity.flag_ends(film.all_relationships(d), integrity.node_id_set(film.node_ids(d))))
+    ids = integrity.node_id_set(film.node_ids(d))
+    return integrity.rejects_of(integrity.flag_ends(film.all_relationships(d), ids, integrity.id_ranges(ids)))
 
 
 def duplicate_nodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,7 +160,8 @@ def relationship_profile(spark: SparkSession, folder: str) -> DataFrame:
     are counted first, and their ends looked up afterwards."""
     d = load_dumps(spark, folder)
     pairs = film.all_relationships(d).groupBy("rel_type", "src", "dst").agg(F.count(F.lit(1)).alias("n"))
-    flagged = integrity.flag_ends(pairs, integrity.node_id_set(film.node_ids(d)))
+    ids = integrity.node_id_set(film.node_ids(d))
+    flagged = integrity.flag_ends(pairs, ids, integrity.id_ranges(ids))
     starts = pairs.groupBy("rel_type", "src").agg(F.lit(1).alias("_s")).groupBy("rel_type") \
         .agg(F.count(F.lit(1)).alias("distinct_starts"))
     ends = pairs.groupBy("rel_type", "dst").agg(F.lit(1).alias("_e")).groupBy("rel_type") \

@@ -1,23 +1,26 @@
 """Bulk-import bundles: one CSV folder per label combination and per type.
 
-A bundle is ``<path>/csv/<folder>/`` holding ``header.csv`` (column names
-with import types, comma-joined, unquoted, no final newline) and headerless
-``part-*`` files written in parallel by Spark. Node folders have the columns
-``:ID``, ``name:type`` per property sorted by name, then ``:LABEL``;
-relationship folders ``:START_ID``, ``:END_ID``, properties, then ``:TYPE``.
-
-Writing is staged: every folder goes into a fresh staging folder next to the
-target, and only a complete export replaces ``<path>/csv``. The replaced
-bundle is moved aside (never deleted), so a failed or stopped run leaves the
-previous bundle intact and nothing outside ``<path>/csv`` is touched.
+A folder holds ``header.csv`` (column names with import types, comma-joined,
+unquoted, no final newline) and headerless ``part-*`` files written in parallel
+by Spark. Node folders have the columns ``:ID``, ``name:type`` per property
+sorted by name, then ``:LABEL``; relationship folders ``:START_ID``,
+``:END_ID``, properties, then ``:TYPE``.
+
+Every export writes to new folders, ``<path>/csv/<version>/<folder>``, and then
+publishes them with one small file under ``<path>/csv/_commits`` that names all
+parts of the bundle. Readers follow the last complete commit, so a run that is
+stopped at any step leaves the previous bundle as it was, also where folders
+cannot be moved in one step. Earlier versions stay until someone removes them.
 """
 
 from __future__ import annotations
 
-import time
+import json
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +45,9 @@ ARRAY_DELIMITER = "|"
 CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 #: Data lines of one part file; the reader takes a task per file.
 PART_LINES = 5_000_000
+#: Marks a folder whose records are one line each, so that a part can be read by several tasks.
+SINGLE_LINES = "_single_lines"
+COMMITS = "csv/_commits"
 _FORBIDDEN = (",", ":", "/", "|")
 
 
@@ -155,10 +161,10 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str, replace: bool = True) -> None:
     """Write a small text file on the data's file system (not the driver's disk)."""
     fs, p = _path(spark, path)
-    out = fs.create(p, True)
+    out = fs.create(p, replace)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
@@ -193,12 +199,73 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created (staging space only)."""
+    """Remove a folder that this run created."""
     fs, p = _path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
 
 
+# ---------------------------------------------------------------- publishing
+
+@dataclass
+class Publication:
+    """The parts of a bundle that are about to be published. Nothing reads them before."""
+
+    root: str
+    version: str
+    parts: dict[str, str] = field(default_factory=dict)
+
+    def folder(self, top: str, *names: str) -> str:
+        """Where to write below ``top``, such as ``csv``; ``names`` become parts of the bundle."""
+        for name in names:
+            self.parts[f"{top}/{name}"] = f"{top}/{self.version}/{name}"
+        return f"{self.root}/{top}/{self.version}"
+
+
+def _last_commit(spark: SparkSession, root: str) -> tuple[int, dict[str, str]]:
+    """Number and parts of the last complete commit. A file that a stopped run left unfinished doesn't count."""
+    fs, p = _path(spark, f"{root}/{COMMITS}")
+    names = sorted((s.getPath().getName() for s in fs.listStatus(p)), reverse=True) if fs.exists(p) else []
+    names = [n for n in names if n.isdigit()]
+    for name in names:
+        try:
+            return int(names[0]), json.loads(read_text(spark, f"{root}/{COMMITS}/{name}"))
+        except json.JSONDecodeError:
+            continue
+    plain = [f"csv/{f}" for f in list_dirs(spark, f"{root}/csv") if exists(spark, f"{root}/csv/{f}/header.csv")]
+    return int(names[0]) if names else 0, {f: f for f in plain}
+
+
+def bundle_parts(spark: SparkSession, path: str) -> dict[str, str]:
+    """Full path of every part of the bundle, such as ``csv/Movie``, as last
+    published; folders right under ``csv`` where nothing was."""
+    root = path.rstrip("/")
+    return {name: f"{root}/{place}" for name, place in sorted(_last_commit(spark, root)[1].items())}
+
+
+@contextmanager
+def publication(spark: SparkSession, path: str, mode: str = "error") -> Iterator[Publication]:
+    """Publish what is written inside the ``with`` block, all at once at its end.
+
+    ``mode``: ``error`` if there is a bundle already, ``overwrite`` to take its
+    place, ``update`` to keep its other parts. If the block fails, what it wrote goes."""
+    if mode not in ("error", "overwrite", "update"):
+        raise ValueError("mode must be 'error', 'overwrite' or 'update'")
+    root = path.rstrip("/")
+    number, before = _last_commit(spark, root)
+    if before and mode == "error":
+        raise FileExistsError(f"{path} holds a bundle; use mode='overwrite' to replace it")
+    new = Publication(root, f"{number + 1:06d}-{uuid.uuid4().hex[:8]}")
+    try:
+        yield new
+    except BaseException:
+        for top in {name.split("/")[0] for name in new.parts}:
+            remove_own(spark, f"{root}/{top}/{new.version}")
+        raise
+    # Fails if another run has published meanwhile.
+    write_text(spark, f"{root}/{COMMITS}/{number + 1:06d}", json.dumps({**(before if mode == "update" else {}), **new.parts}), replace=False)
+
+
 # ---------------------------------------------------------------- writing
 
 def write_table(df: DataFrame, path: str, header: str) -> int:
@@ -206,11 +273,14 @@ def write_table(df: DataFrame, path: str, header: str) -> int:
     null as an empty field, ``""`` for an empty string) and then
     ``header.csv``. Returns the number of data lines."""
     obs = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+    breaks = [F.col(f"`{f.name}`").rlike("[\r\n]") for f in df.schema if isinstance(f.dataType, T.StringType)]
     (
-        df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        df.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.greatest(F.lit(False), F.lit(False), *breaks)).alias("broken"))
         .write.mode("error").options(**CSV_OPTIONS, maxRecordsPerFile=PART_LINES)
         .csv(path)
     )
+    if not obs.get["broken"]:
+        write_text(df.sparkSession, f"{path}/{SINGLE_LINES}", "")
     write_text(df.sparkSession, f"{path}/header.csv", header)
     return int(obs.get["rows"])
 
@@ -254,6 +324,7 @@ def write_split_folders(df: DataFrame, by: str, headers: dict[str, str], root: s
         else:
             fs, p = _path(spark, target)
             fs.mkdirs(p)
+        write_text(spark, f"{target}/{SINGLE_LINES}", "")  # numbers and the type alone
         write_text(spark, f"{target}/header.csv", header)
     remove_own(spark, tmp)
     return {f: int(obs.get[f]) for f in headers}
@@ -280,42 +351,10 @@ def write_all(spark: SparkSession, specs: list[FolderSpec], root: str, parallel:
     return counts
 
 
-def replace_folder(spark: SparkSession, staged: str, target: str, mode: str,
-                   aside_dir: str | None = None) -> str | None:
-    """Move a completed staged folder to ``target``. With ``mode='overwrite'``
-    an existing target is first moved aside (next to it, or into
-    ``aside_dir``) and its new path returned; it is kept, not deleted."""
-    aside = None
-    if exists(spark, target):
-        if mode != "overwrite":
-            raise FileExistsError(f"{target} exists; use mode='overwrite' to replace it")
-        stamp = f"{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:6]}"
-        name = target.rstrip("/").rsplit("/", 1)[-1]
-        aside = f"{aside_dir.rstrip('/')}/{name}-{stamp}" if aside_dir else f"{target}.replaced-{stamp}"
-        rename(spark, target, aside)
-    try:
-        rename(spark, staged, target)
-    except Exception:
-        if aside:
-            rename(spark, aside, target)
-        raise
-    return aside
-
-
-def restore_left_aside(spark: SparkSession, target: str) -> None:
-    """Put back a folder that a run had moved aside when it was stopped before
-    its own took the place: there is no target then, but staged output is left."""
-    root, name = target.rstrip("/").rsplit("/", 1)
-    folders = list_dirs(spark, root)
-    aside = [x for x in folders if x.startswith(f"{name}.replaced-")]
-    if name not in folders and aside and any(x.startswith("_staging-") for x in folders):
-        rename(spark, f"{root}/{max(aside)}", target)
-
-
 def export_nodes(graph: PropertyGraph, root: str, strip_json_marks: bool = False,
                  parallel: int = 4) -> dict[str, int]:
-    """Write one folder per label set of ``graph`` directly under ``root``
-    (no staging); returns the data lines per folder."""
+    """Write one folder per label set of ``graph`` directly under ``root``,
+    without publishing them; returns the data lines per folder."""
     specs = [s for s in folder_specs(graph, strip_json_marks) if s.kind == "nodes"]
     return write_folders(_spark_of(graph), specs, root, parallel)
 
@@ -331,8 +370,8 @@ def export_rels(graph: PropertyGraph, root: str, strip_json_marks: bool = False,
 def export_bundle(graph: PropertyGraph, path: str, mode: str = "error",
                   strip_json_marks: bool = False, parallel: int = 4,
                   shared: tuple[DataFrame, list[str]] | None = None) -> list[ManifestEntry]:
-    """Write all node folders and relationship folders of ``graph`` under
-    ``<path>/csv`` and return the loader manifest, one entry per folder.
+    """Publish all node folders and relationship folders of ``graph`` as the
+    bundle of ``path`` and return the loader manifest, one entry per folder.
 
     Everything is checked before the first write. Duplicates and dangling
     relationships are written as they are; clean the graph first if the
@@ -343,23 +382,15 @@ def export_bundle(graph: PropertyGraph, path: str, mode: str = "error",
     folders are written by a single partitioned job instead of one scan of
     the source per type."""
     spark = _spark_of(graph)
-    if mode not in ("error", "overwrite"):
-        raise ValueError("mode must be 'error' or 'overwrite'")
-    target = f"{path.rstrip('/')}/csv"
-    restore_left_aside(spark, target)
-    if mode == "error" and exists(spark, target):
-        raise FileExistsError(f"{target} exists; use mode='overwrite' to replace it")
-    specs = folder_specs(graph, strip_json_marks)
-    staging = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    try:
-        counts = write_all(spark, specs, f"{staging}/csv", parallel, shared)
-    except Exception:
-        remove_own(spark, staging)
-        raise
-    replace_folder(spark, f"{staging}/csv", target, mode)  # the new bundle stays staged if this fails
-    remove_own(spark, staging)
-    return [ManifestEntry(s.folder, s.kind, s.header, counts[s.folder],
-                          f"{target}/{s.folder}/header.csv,{target}/{s.folder}/part-.*")
+    with publication(spark, path, mode) as new:
+        specs = folder_specs(graph, strip_json_marks)
+        counts = write_all(spark, specs, new.folder("csv", *[s.folder for s in specs]), parallel, shared)
+    return manifest_of(new, specs, counts)
+
+
+def manifest_of(new: Publication, specs: list[FolderSpec], counts: dict[str, int]) -> list[ManifestEntry]:
+    csv = new.folder("csv")
+    return [ManifestEntry(s.folder, s.kind, s.header, counts[s.folder], f"{csv}/{s.folder}/header.csv,{csv}/{s.folder}/part-.*")
             for s in specs]
 
 

@@ -3,7 +3,8 @@
 Each folder's ``header.csv`` gives the column names and import types; only
 ``part-*`` files are read as data. Quoted fields are unquoted and doubled
 quotes undone, an empty field is null and ``""`` an empty string, so text
-with commas, quotes and padding returns exactly.
+with commas, quotes and padding returns exactly. A part is split over several
+tasks unless the folder holds texts with line breaks.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgraph.operators.graph import NodeTable, PropertyGraph, RelTable
-from reelgraph.sinks.bundle import ARRAY_DELIMITER, data_lines, list_dirs, read_text
+from reelgraph.sinks.bundle import ARRAY_DELIMITER, SINGLE_LINES, bundle_parts, data_lines, exists, read_text
 
 # Spark type of each import type.
 SPARK_TYPES = {
@@ -63,7 +64,7 @@ def _raw(spark: SparkSession, folder_path: str, header: FolderHeader) -> DataFra
         spark.read.schema(schema)
         .option("header", False)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", not exists(spark, f"{folder_path}/{SINGLE_LINES}"))
         .option("nullValue", "\u0001")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -73,10 +74,9 @@ def _raw(spark: SparkSession, folder_path: str, header: FolderHeader) -> DataFra
     )
 
 
-def read_folder(spark: SparkSession, path: str, folder: str) -> tuple[FolderHeader, DataFrame]:
+def read_folder(spark: SparkSession, folder: str, folder_path: str) -> tuple[FolderHeader, DataFrame]:
     """One folder as a DataFrame of typed columns named by the header:
     ``id`` or ``src``/``dst``, the properties, and ``tag``."""
-    folder_path = f"{path.rstrip('/')}/csv/{folder}"
     header = parse_header(folder, read_text(spark, f"{folder_path}/header.csv"))
     raw = _raw(spark, folder_path, header)
     cols = []
@@ -96,15 +96,16 @@ def read_folder(spark: SparkSession, path: str, folder: str) -> tuple[FolderHead
     return header, raw.select(*cols)
 
 
-def bundle_folders(spark: SparkSession, path: str) -> list[str]:
-    return list_dirs(spark, f"{path.rstrip('/')}/csv")
+def bundle_folders(spark: SparkSession, path: str) -> dict[str, str]:
+    """The bundle's folders and where each of them lies."""
+    return {name.removeprefix("csv/"): place for name, place in bundle_parts(spark, path).items() if name.startswith("csv/")}
 
 
 def bundle_lines(spark: SparkSession, path: str) -> DataFrame:
     """(folder, line) of every data line, rendered anew from its typed values."""
     frames = []
-    for folder in bundle_folders(spark, path):
-        header, df = read_folder(spark, path, folder)
+    for folder, place in bundle_folders(spark, path).items():
+        header, df = read_folder(spark, folder, place)
         lists = {n: F.nullif(F.array_join(F.col(f"`{n}`").cast("array<string>"), ARRAY_DELIMITER), F.lit(""))
                  for n, typ in header.props if typ.endswith("[]")}
         frames.append(data_lines(df.withColumns(lists) if lists else df, folder))
@@ -115,8 +116,8 @@ def read_bundle_rows(spark: SparkSession, path: str) -> DataFrame:
     """Every data line of every folder as (folder, node_id, start_id, end_id,
     tag, props), props mapping each property to its typed value as text."""
     frames = []
-    for folder in bundle_folders(spark, path):
-        header, df = read_folder(spark, path, folder)
+    for folder, place in bundle_folders(spark, path).items():
+        header, df = read_folder(spark, folder, place)
         if header.props:
             props = F.create_map(*[x for name, typ in header.props for x in (
                 F.lit(name),
@@ -134,7 +135,7 @@ def read_bundle_rows(spark: SparkSession, path: str) -> DataFrame:
             props.alias("props"),
         ))
     if not frames:
-        raise FileNotFoundError(f"no bundle folders under {path}/csv")
+        raise FileNotFoundError(f"no bundle under {path}")
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -146,8 +147,8 @@ def read_bundle(spark: SparkSession, path: str) -> PropertyGraph:
     ``:LABEL`` values (one small lookup per folder); relationship ids are
     generated anew."""
     nodes, rels = [], []
-    for folder in bundle_folders(spark, path):
-        header, df = read_folder(spark, path, folder)
+    for folder, place in bundle_folders(spark, path).items():
+        header, df = read_folder(spark, folder, place)
         if header.kind == "nodes":
             first = df.select("tag").limit(1).collect()
             labels = first[0][0].split(ARRAY_DELIMITER) if first else folder.split("_")

@@ -6,6 +6,7 @@ a genre hash equal to a person id, ignored and misspelled categories and
 credits whose ends do not exist.
 """
 
+import json
 import os
 
 N = "\\N"
@@ -84,8 +85,17 @@ def write_dumps(folder):
     return folder
 
 
+def part_dir(bundle_dir, part):
+    """Where the last commit of a bundle says that a part lies; right in the bundle's folder where there is none."""
+    commits = os.path.join(bundle_dir, "csv", "_commits")
+    if not os.path.exists(commits):
+        return os.path.join(bundle_dir, part)
+    with open(os.path.join(commits, max(n for n in os.listdir(commits) if n.isdigit())), encoding="utf-8") as f:
+        return os.path.join(bundle_dir, json.load(f)[part])
+
+
 def folder_lines(bundle_dir, folder):
-    base = os.path.join(bundle_dir, "csv", folder)
+    base = part_dir(bundle_dir, f"csv/{folder}")
     with open(os.path.join(base, "header.csv"), encoding="utf-8") as f:
         header = f.read()
     lines = []

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelgraph.operators.graph import NodeTable, PropertyGraph, RelTable, node_table, rel_table
+from reelgraph.sinks import bundle as B
 from reelgraph.sinks.bundle import BundleError, export_bundle
 from reelgraph.sources.bundle import read_bundle, read_bundle_rows
 from reelgraph.sources.tsv import read_tsv
@@ -127,26 +128,57 @@ def test_tsv_inference_is_opt_in(spark, tmp_path):
     assert read_tsv(spark, str(path), ["v"], infer=True).first().v == 7
 
 
-def test_a_swap_that_breaks_off_leaves_the_old_folder(spark, tmp_path, monkeypatch):
-    from reelgraph.sinks import bundle as B
-
-    old, new = tmp_path / "csv", tmp_path / "_staging-1" / "csv"
-    for folder, text in ((old, "old"), (new, "new")):
-        folder.mkdir(parents=True)
-        (folder / "x").write_text(text)
-    real = B.rename
-
-    def broken(session, src, dst):
-        if "_staging" in src:
-            raise OSError("store unreachable")
-        real(session, src, dst)
-
-    monkeypatch.setattr(B, "rename", broken)
-    with pytest.raises(OSError):
-        B.replace_folder(spark, str(new), str(old), "overwrite")
-    assert (old / "x").read_text() == "old" and (new / "x").read_text() == "new"
-
-    monkeypatch.setattr(B, "rename", real)
-    old.rename(tmp_path / "csv.replaced-1")  # as if the run had been stopped between the two moves
-    B.restore_left_aside(spark, str(old))
-    assert (old / "x").read_text() == "old"
+class Killed(BaseException):
+    """Stands for the end of the process."""
+
+
+@pytest.mark.parametrize("mode", ["overwrite", "update"])
+def test_a_run_stopped_at_any_step_leaves_one_whole_bundle(spark, tmp_path, monkeypatch, mode):
+    def publish(value):
+        with B.publication(spark, str(tmp_path), mode) as new:
+            csv, rejected = new.folder("csv", "A", "B"), new.folder("rejected", "nodes")
+            for place in (f"{csv}/A", f"{csv}/B", f"{rejected}/nodes"):
+                B.write_table(spark.createDataFrame([(value, value)], "id bigint, name string"), place, ":ID,name:string")
+
+    def held():
+        parts = B.bundle_parts(spark, str(tmp_path))
+        assert sorted(parts) == ["csv/A", "csv/B", "rejected/nodes"]
+        return {line for p in parts.values() for f in os.listdir(p) if f.startswith("part-") for line in open(f"{p}/{f}").read().split()}
+
+    publish(0)
+    real, steps = B.write_text, 7  # two small files for each part, then the commit
+    monkeypatch.setattr(B, "remove_own", lambda *_: None)  # a dead process tidies nothing up
+    for last in range(steps):
+        calls = iter(range(steps))
+
+        def stopped(session, path, text, replace=True):
+            if next(calls) == last:
+                real(session, path, text[: len(text) // 2], replace)
+                raise Killed
+            real(session, path, text, replace)
+
+        monkeypatch.setattr(B, "write_text", stopped)
+        with pytest.raises(Killed):
+            publish(last + 1)
+        assert held() == {"0,0"}
+    monkeypatch.setattr(B, "write_text", real)
+    publish(9)
+    assert held() == {"9,9"}
+
+
+def test_one_part_is_read_by_several_tasks_unless_texts_have_line_breaks(spark, tmp_path):
+    rows = [(i, f'text "{i}", and more') for i in range(20_000)]
+    for name, more in (("plain", []), ("broken", [(-1, "two\r\nlines"), (-2, "two\nlines")])):
+        made = nodes(spark, rows + more, "id bigint, name string", ["A"])
+        export_bundle(PropertyGraph((NodeTable(("A",), made.df.coalesce(1)),), ()), str(tmp_path / name))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+        spark.conf.set("spark.sql.files.openCostInBytes", "1k")
+        tables = [read_bundle(spark, str(tmp_path / name)).nodes(["A"]) for name in ("plain", "broken")]
+        assert [t.select(F.spark_partition_id()).distinct().count() > 1 for t in tables] == [True, False]
+        assert sorted(map(tuple, tables[0].collect())) == rows
+        assert sorted(map(tuple, tables[1].collect())) == sorted(rows + [(-1, "two\r\nlines"), (-2, "two\nlines")])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        spark.conf.unset("spark.sql.files.openCostInBytes")

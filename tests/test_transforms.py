@@ -31,3 +31,8 @@ def test_filter_enrich_dimension(spark):
     assert rows(TR.enrich(df.filter("id < 3"), other, "id")) == [(1, "a", 10), (1, "a", 11), (2, "A", None)]
     genres = spark.createDataFrame([(["Drama", "Short"],), (["Drama"],), (None,)], "g array<string>")
     assert rows(TR.dimension(genres, "g")) == [(66292295, "Drama"), (79860828, "Short")]
+
+
+def test_keys_stay_text_where_other_values_are_missing(spark):
+    df = spark.createDataFrame([("\\N", "\\N"), (" tt1", "x")], "k string, t string")
+    assert rows(TR.project(df, {"k": ("k", "key"), "t": ("t", "string")})) == [(" tt1", "x"), ("\\N", None)]
