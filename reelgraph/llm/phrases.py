@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelgraph.llm.rows import saved, slices, table, texts
+from reelgraph.llm.rows import bit_set, in_set, saved, slices, table, texts
 
 LEAST = 10
 TOP = 2_000
@@ -39,8 +39,8 @@ SHARD_WORDS, SHARE_WORDS = 6 << 20, 1 << 18
 WORD_BITS = 21
 #: A longer text is read in parts; a shard with so many different words is full.
 LONG_TEXT = (1 << WORD_BITS - 1) - 4
-#: Bits of the candidate set, and the slices in which it is made.
-SET_BITS, SLICE_BITS = 27, 6
+#: Bits of a hash that tell candidates apart.
+SET_BITS = 27
 #: A to Z in lower case, and everything that ends a phrase as a byte that no text holds.
 READ = bytes(0xFF if c in b".,;:!?\n\x0b\x0c\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -145,24 +145,8 @@ def candidate_set(docs: DataFrame, words: dict[str, int], least: int) -> np.ndar
                 keys = shard.keys(lang, size, phrases[at: at + (1 << 16)], hashes)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(reach[at: at + (1 << 16)])], names=["key", "reach"])
 
-    low = F.col("key").bitwiseAND(F.lit((1 << SET_BITS) - 1)).cast("int")
-    found = by_shard(docs, "key long, reach int", mine).repartition("key").groupBy("key").agg(F.sum("reach").alias("reach")) \
-        .filter(F.col("reach") >= least).select(F.shiftright(low, SET_BITS - SLICE_BITS).alias("slice"), low.alias("bit"))
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own: dict[int, np.ndarray] = {}
-        for batch in batches:
-            places, bits = (c.to_numpy() for c in batch.columns)
-            for place in np.unique(places).tolist():
-                marks = own.setdefault(place, np.zeros(1 << SET_BITS - SLICE_BITS, bool))
-                marks[bits[places == place] & (1 << SET_BITS - SLICE_BITS) - 1] = True
-        yield pa.RecordBatch.from_arrays([pa.array(own, pa.int32()), pa.array([np.packbits(x).tobytes() for x in own.values()], pa.binary())],
-                                         names=["slice", "bits"])
-
-    out = np.zeros((1 << SLICE_BITS, 1 << SET_BITS - SLICE_BITS - 3), np.uint8)
-    for row in found.repartition(1 << SLICE_BITS, "slice").mapInArrow(mark, "slice int, bits binary").toLocalIterator():
-        out[row["slice"]] |= np.frombuffer(row["bits"], np.uint8)
-    return out.reshape(-1)
+    found = by_shard(docs, "key long, reach int", mine).repartition("key").groupBy("key").agg(F.sum("reach").alias("reach"))
+    return bit_set(found.filter(F.col("reach") >= least), SET_BITS)
 
 
 def frequent_phrases(docs: DataFrame, words: dict[str, int], least: int = LEAST) -> DataFrame:
@@ -175,8 +159,7 @@ def frequent_phrases(docs: DataFrame, words: dict[str, int], least: int = LEAST)
         for lang, size, phrases, counts in shard.phrases():
             for at in range(0, len(phrases), 1 << 18):
                 some, n = phrases[at: at + (1 << 18)], counts[at: at + (1 << 18)]
-                low = (shard.keys(lang, size, some, hashes) & np.uint64((1 << SET_BITS) - 1)).astype(np.int64)
-                there = held.value[low >> 3] >> (7 - (low & 7)).astype(np.uint8) & 1 == 1
+                there = in_set(held.value, shard.keys(lang, size, some, hashes))
                 some, n = some[there], n[there]
                 text = pa.array(map(b" ".join, zip(*(names[word_at(some, size, place)] for place in range(size)))), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), text.cast(pa.string()),

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +72,17 @@ def add_columns(docs: DataFrame, schema: str, compute: Callable[[pa.RecordBatch]
     return docs.mapInArrow(run, StructType([*old, *new]))
 
 
+@cache
+def _trim() -> Callable[[int], int]:
+    """The C library's own way to give memory back, where it has one."""
+    return getattr(ctypes.CDLL(None), "malloc_trim", lambda _: 0)
+
+
+def give_back_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    _trim()(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ROWS; an empty batch stays.
 
@@ -78,7 +92,47 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in range(0, max(1, batch.num_rows), ROWS):
             yield batch.slice(at, ROWS)
         del batch
-        pa.default_memory_pool().release_unused()
+        give_back_memory()
+
+
+#: Slices in which a bit set is made.
+SLICE_BITS = 6
+
+
+def bit_set(keys: DataFrame, size: int) -> np.ndarray:
+    """Set of the lowest ``size`` bits of the column ``key``, made in Spark; the
+    driver gets finished slices, which are as large for any number of keys."""
+    inside = size - SLICE_BITS
+    low = F.col("key").bitwiseAND(F.lit((1 << size) - 1))
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own: dict[int, np.ndarray] = {}
+        for batch in batches:
+            numbers, bits = (c.to_numpy() for c in batch.columns)
+            for number in np.unique(numbers).tolist():
+                own.setdefault(number, np.zeros(1 << inside, bool))[bits[numbers == number] & (1 << inside) - 1] = True
+        yield pa.RecordBatch.from_arrays([pa.array(own, pa.int32()), pa.array([np.packbits(x, bitorder="little").tobytes() for x in own.values()], pa.binary())],
+                                         names=["slice", "bits"])
+
+    out = np.zeros((1 << SLICE_BITS, 1 << inside - 3), np.uint8)
+    made = keys.select(F.shiftright(low, inside).cast("int").alias("slice"), low.alias("bit")).repartition(1 << SLICE_BITS, "slice")
+    for row in made.mapInArrow(mark, "slice int, bits binary").toLocalIterator():
+        out[row["slice"]] |= np.frombuffer(row["bits"], np.uint8)
+    return out.reshape(-1)
+
+
+def in_set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key may be in a set of ``bit_set``; it is never false for one that is."""
+    low = keys.view(np.uint64) & np.uint64(8 * len(bits) - 1)
+    return bits[(low >> np.uint64(3)).astype(np.int64)] >> (low & np.uint64(7)).astype(np.uint8) & 1 == 1
+
+
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def groups_of(items: Sequence[bytes], size: int) -> Iterator[list[bytes]]:

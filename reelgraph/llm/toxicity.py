@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgraph.llm.rows import Remembered, add_columns, fold, table
+from reelgraph.llm.rows import Remembered, add_columns, fold, saved, table
 
 EXAMPLES = 4_000
 STEPS = 150
@@ -112,6 +112,12 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     return fit([(r["text"], r["label"]) for r in some[0].unionByName(some[1]).toLocalIterator()])
 
 
+def choose(labels: DataFrame, id_col: str = "doc_id", label_col: str = "toxic", examples: int = EXAMPLES) -> DataFrame:
+    """At most ``examples`` rows of ``labels``, evenly from both, so that only their texts need to be fetched."""
+    some = [labels.filter(F.col(label_col) == y).orderBy(F.xxhash64(id_col), id_col).limit(examples // 2) for y in (0, 1)]
+    return some[0].unionByName(some[1])
+
+
 def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     """``docs`` with the text's ``score`` and ``offending``, its sentences that alone are likelier toxic than not."""
     held = docs.sparkSession.sparkContext.broadcast(model)
@@ -137,7 +143,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of two thirds of the ids."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     labels = table(spark, folder, "labels").select("doc_id", "toxic")
-    model = train(docs.filter(~held_out()).join(labels, "doc_id"))
+    chosen = choose(labels.filter(~held_out()))
+    model = train(saved(docs.join(F.broadcast(chosen), "doc_id"), "toxicity-examples"))
     return score(docs.withColumn("held_out", held_out()), model).select(
         "doc_id", "held_out", "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
         F.size("offending").alias("offending_sentences"))
