@@ -48,6 +48,7 @@ class PartVisitor:
     tokens_per_second: float = 25.0
     tokens_per_page: float = 600.0
     written: list[str] = field(default_factory=list)
+    waiting: list[str] = field(default_factory=list)
     attachments: list[dict] = field(default_factory=list)
 
     def visit(self, part: dict | None) -> None:
@@ -55,7 +56,13 @@ class PartVisitor:
             getattr(self, f"visit_{part['kind'] or 'text'}", self.visit_other)(part)
 
     def visit_text(self, part: dict) -> None:
-        self.written.append(escape(part["text"] or ""))
+        self.waiting.append(part["text"] or "")
+
+    def content(self) -> str:
+        """All parts so far. Neighbouring texts are escaped as one, lest a marker be put together from several."""
+        self.written.append(escape("".join(self.waiting)))
+        self.waiting.clear()
+        return "".join(self.written)
 
     def visit_image(self, part: dict) -> None:
         self.attach(part, (part["amount"] or 0) / self.pixels_per_token)
@@ -70,6 +77,7 @@ class PartVisitor:
         raise ValueError(f"unknown kind of content part: {part['kind']}")
 
     def attach(self, part: dict, tokens: float) -> None:
+        self.content()
         self.written.append(f"<|{part['kind']}|>")
         self.attachments.append({"kind": part["kind"], "ref": part["ref"], "tokens": max(1, math.ceil(tokens))})
 
@@ -82,7 +90,7 @@ def flatten_parts(turns: DataFrame, parts_col: str = "parts") -> DataFrame:
             visitors.append(PartVisitor())
             for part in parts or ():
                 visitors[-1].visit(part)
-        return [["".join(v.written) for v in visitors], [v.attachments for v in visitors]]
+        return [[v.content() for v in visitors], [v.attachments for v in visitors]]
 
     return add_columns(turns, f"content string, attachments {ATTACHMENTS}", compute)
 
