@@ -161,6 +161,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def listing(spark: SparkSession, path: str) -> str:
+    """Name, size and time of every file or folder that matches a path pattern, as text."""
+    fs, p = _path(spark, path)
+    return "\n".join(sorted(f"{s.getPath()} {s.getLen()} {s.getModificationTime()}" for s in fs.globStatus(p) or []))
+
+
 def write_text(spark: SparkSession, path: str, text: str, replace: bool = True) -> None:
     """Write a small text file on the data's file system (not the driver's disk)."""
     fs, p = _path(spark, path)
