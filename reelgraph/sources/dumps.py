@@ -20,6 +20,7 @@ NAMES = "name_basics"
 PRINCIPALS = "title_principals"
 FEED = "rating_updates"
 EPISODES = "title_episode"
+PARTNER_PEOPLE, PARTNER_CREDITS = "partner_people", "partner_credits"
 
 # Columns of each dump that the film graph reads.
 COLUMNS = {
