@@ -1,188 +1,340 @@
-"""Language-model scores of whole texts.
-
-Spark counts the words of all training texts, then their word pairs and
-triples. The model is a table of exact counts for every word, which stays in
-Spark, and a trie of frequent n-grams, which is broadcast. What is frequent is
-a share of all tokens, the same at every corpus size; since shares sum to one,
-it also bounds what is broadcast: at most 2**17 words, and 2**20 n-grams of
-each order over at most 2**12 words. The rest of the probability goes to the
-next lower order, so no word is left out.
-
-Words that are too rare for the broadcast table are looked up by a join.
-
-Texts are read in lower case (A-Z); each ends with an end token. A null text is
-empty and has only that. A word that no training text holds counts as the
-unknown word. Rows with equal ids are scored one by one."""
+"""Language-model scores of whole texts, from every pair and triple of words in the training texts.
+
+Texts are read once and kept as batches of word numbers. Each token opens a
+window of three words. The distinct windows of a batch go to the shard of their
+first word, packed into one row a shard, together with how often training texts
+hold them. A shard builds its trie and answers the same windows. A token's
+probability is put together from the answers to the three windows it is in, so
+a shard needs nothing of any other, and nothing that grows with the corpus is
+broadcast or kept by one task.
+
+A word that opens too many windows is split by its second word, and such a pair
+by its third. Counts of what is split are broadcast: shares of all tokens sum to
+one, so these are at most 2**19 whatever the corpus.
+
+The model interpolates: a word's share after its context, with ``PRIOR``
+imagined occurrences dealt out by the next shorter context. Below all contexts
+are single words with one added to each count.
+
+Texts are read in lower case (A-Z); each ends with an end token. A null or empty
+text has only that; a long one is read whole. A word that no training text holds
+counts as the unknown word. Rows count and are scored one by one, also repeated
+ones. Columns of the input with the name of a new one are replaced. An empty
+table gives an empty one; without training texts all words are unknown."""
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelgraph.llm.decontaminate import LOWER
 from reelgraph.llm.ngram_trie import STEPS, Trie, build
-from reelgraph.llm.rows import Remembered, add_columns, fold, saved, table, texts
-
-#: One in so many tokens must be a word (2**) to be in the broadcast table, to be in n-grams, and an n-gram to be kept.
-TABLE_SHARE, GRAM_WORD_SHARE, GRAM_SHARE = 17, 12, 20
-DISCOUNT = 0.75
+from reelgraph.llm.rows import fold, give_back_memory, saved, slices, table, texts, unused
+
+#: Tokens of a batch (a longer text is a batch of its own) and, on average, of a shard.
+BATCH_TOKENS, SHARD_TOKENS = 1 << 21, 1 << 20
+LEAST_SHARDS = 64
+#: Words and pairs are split beyond so many windows, and beyond one in 2**SPLIT_SHARE of all.
+SPLIT_WINDOWS, SPLIT_SHARE = 1 << 16, 17
+#: Imagined occurrences after one word and after two.
+PRIOR = (30.0, 10.0)
 END = b"\n"  # no word has a line break
+ASKED, LEARNED = 1, 2
+ABSENT = 255
+#: What the trie's 8-bit codes stand for.
+VALUES = np.r_[10.0 ** (-np.arange(ABSENT) / STEPS), 0.0]
+MIX = np.uint64(0x9E3779B97F4A7C15)
+SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
-def word_key(word: bytes) -> int:
-    """Hash of a word, above every word number."""
-    return xxhash.xxh3_64_intdigest(word) >> 2 | 1 << 62
-
-
-def tokens(text: bytes) -> list[bytes]:
-    return [*text.translate(LOWER).split(), END]
-
-
-def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """(word, n) over all texts, summed within each batch first."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = Counter()
-            for text in texts(batch.column(0)):
-                counts.update(tokens(text))
-            yield pa.RecordBatch.from_arrays([pa.array(map(word_key, counts), pa.int64()), pa.array(counts.values(), pa.int64())],
-                                             names=["word", "n"])
-
-    return docs.select(text_col).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-class Words:
-    """The frequent words, numbered by falling frequency, with their counts."""
+class Numbers(dict):
+    """Numbers of the words of a batch in order of appearance; 0 is what follows the end."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, in_grams: int):
-        self.numbers, self.counts, self.in_grams = dict(zip(keys.tolist(), range(len(keys)))), counts, in_grams
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self) + 1
+        return number
 
-    def number(self, word: bytes) -> int:
-        """The word's number, or its hash if it is not frequent."""
-        key = word_key(word)
-        return self.numbers.get(key, key)
 
-    @cached_property
-    def known(self) -> Remembered:
-        return Remembered(self.number)
+def mixed(keys: np.ndarray, more: np.ndarray) -> np.ndarray:
+    out = (keys ^ (more >> np.uint64(29))) * MIX + more
+    return out ^ out >> np.uint64(32)
 
-    def read(self, text: bytes) -> np.ndarray:
-        return np.array(list(map(self.known.__getitem__, tokens(text))), np.int64)
 
-    def gram_numbers(self, numbers: np.ndarray) -> np.ndarray:
-        """-1 for words that are in no n-gram."""
-        return np.where(numbers < self.in_grams, numbers, -1)
+def read_texts(docs: DataFrame, text_col: str, mark: str) -> DataFrame:
+    """Batches of texts as word numbers. The other columns travel with them as an Arrow message."""
 
+    def packed(held: list[pa.RecordBatch], tokens: list[np.ndarray], numbers: Numbers) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held)
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema) as writer:
+            writer.write_table(rows)
+        marks, sizes = rows[mark].to_numpy().astype(np.int8), np.array([len(t) for t in tokens], np.int64)
+        keys = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in numbers), np.uint64, len(numbers))
+        row = {"rows": sink.getvalue().to_pybytes(), "marks": marks.tobytes(), "sizes": sizes.tobytes(), "keys": keys.tobytes(),
+               "tokens": np.concatenate(tokens).tobytes(), "n": int(sizes.sum()), "learned": int(sizes[marks & LEARNED > 0].sum())}
+        return pa.RecordBatch.from_pylist([row])
 
-def count_grams(docs: DataFrame, held, text_col: str = "text") -> DataFrame:
-    """(gram, n): pairs and triples of gram words; the order is in the top bits."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            gap = np.full(2, -1)
-            rows = [x for text in texts(batch.column(0)) for x in (held.value.gram_numbers(held.value.read(text)), gap)]
-            own = np.concatenate(rows or [gap])
-            a, b, c = own[:-2], own[1:-1], own[2:]
-            pairs = ((1 << 40) | b << GRAM_WORD_SHARE | c)[(b >= 0) & (c >= 0)]
-            triples = ((1 << 41) | a << 2 * GRAM_WORD_SHARE | b << GRAM_WORD_SHARE | c)[(a >= 0) & (b >= 0) & (c >= 0)]
-            # The first two tokens of the batch are a pair that no third one closes.
-            first = ((1 << 40) | own[:1] << GRAM_WORD_SHARE | own[1:2])[(own[:1] >= 0) & (own[1:2] >= 0)]
-            grams, counts = np.unique(np.concatenate([first, pairs, triples]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts.astype(np.int64))], names=["gram", "n"])
-
-    return docs.select(text_col).mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def smooth(grams: np.ndarray, n: np.ndarray, counts: np.ndarray, chance: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """The trie, and the log10 back-off weight of each gram word, by interpolated
-    absolute discounting. ``counts`` and ``chance`` are of the gram words."""
-    order = np.argsort(grams)
-    grams, n = grams[order], n[order].astype(np.float64)
-    size, mask = len(counts), (1 << GRAM_WORD_SHARE) - 1
-    levels, context_counts, place_of = [], counts.astype(np.float64), None
-    lower = chance[None, :]  # of words alone, whatever the context
-    for bits in (40, 41):
-        own = grams >> bits == 1
-        keys, seen = grams[own] & ((1 << 40) - 1), n[own]
-        contexts, words = keys >> GRAM_WORD_SHARE, keys & mask
-        if place_of is not None:  # a triple's context is kept wherever the triple is: it is no rarer
-            before, contexts = contexts, np.searchsorted(place_of, contexts)
-            at = np.minimum(np.searchsorted(place_of, (before & mask) << GRAM_WORD_SHARE | words), len(place_of) - 1)
-            lower_chance = pair_chance[at]
-        else:
-            lower_chance = chance[words]
-        share = (seen - DISCOUNT) / context_counts[contexts]
-        left = np.clip(1 - np.bincount(contexts, share, len(context_counts)), 1e-8, 1)
-        pair_chance = share + left[contexts] * lower_chance
-        levels.append((contexts, words, np.log10(pair_chance), left))
-        context_counts, place_of = seen, keys
-    back_offs = [np.log10(left) for *_, left in levels]
-    return build(size, [(c, w, p, b) for (c, w, p, _), b in zip(levels, [back_offs[1], np.zeros(len(levels[1][0]))])]), back_offs[0]
-
-
-@lru_cache(maxsize=1)
-def opened(held) -> Trie:
-    return Trie(held.value)
-
-
-def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``
-    (single words with one added to each count) and ``score`` (the model)."""
-    context = docs.sparkSession.sparkContext
-    words = saved(count_words(training, text_col), "word-counts")
-    total, distinct, once, twice = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    size = max(1, total)
-    frequent = words.filter(F.col("n") * (1 << TABLE_SHARE) >= total).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    counts = frequent["n"].to_numpy(np.int64)
-    in_grams = int((counts * (1 << GRAM_WORD_SHARE) >= total).sum())
-    table_ = context.broadcast(Words(frequent["word"].to_numpy(np.int64), counts, in_grams))
-    discount = once / (once + 2 * twice) if once else 0.5  # what seen words leave to the unknown one
-    unknown = float(np.log10(max(discount * distinct, 1) / size))
-    grams = count_grams(training, table_, text_col).filter(F.col("n") * (1 << GRAM_SHARE) >= total).toPandas()
-    chance = (counts - discount) / size
-    trie, back_off = smooth(grams["gram"].to_numpy(np.int64), grams["n"].to_numpy(np.int64), counts[:in_grams], chance[:in_grams])
-    trie_ = context.broadcast(trie)
-    base_log, chance_log, base_size = np.log10(counts + 1), np.log10(chance), float(np.log10(total + distinct + 1))
-
-    def score(model: Trie, own: Words, text: bytes) -> tuple:
-        numbers = own.read(text)
-        known = numbers[numbers < len(base_log)]
-        word = own.gram_numbers(numbers)
-        last = np.r_[-1, word[:-1]]
-        pair = model.find(0, last, word)
-        context_pair = np.r_[-1, pair[:-1]]
-        triple = model.find(1, context_pair, word)
-        out = -float(model.chance[1][triple[triple >= 0]].sum(dtype=np.int64)) / STEPS
-        left = triple < 0
-        backed = context_pair[left & (context_pair >= 0)]
-        out -= float(model.back_off[0][backed].sum(dtype=np.int64)) / STEPS
-        out -= float(model.chance[0][pair[left & (pair >= 0)]].sum(dtype=np.int64)) / STEPS
-        left &= pair < 0
-        out += float(back_off[last[left & (last >= 0)]].sum())
-        alone = numbers[left]
-        out += float(chance_log[alone[alone < len(base_log)]].sum())
-        return len(numbers), len(known), float(base_log[known].sum()) - base_size * len(numbers), out, numbers[numbers >= len(base_log)]
-
-    def compute(batch: pa.RecordBatch) -> list:
-        model, own = opened(trie_), table_.value
-        return list(zip(*(score(model, own, text) for text in texts(batch.column(text_col))))) or [[]] * 5
-
-    kept = [c for c in docs.columns if c.lower() not in ("n_tokens", "n_known", "train_tokens", "base_score", "score")]
-    parts = saved(add_columns(docs.select(*kept), "n_tokens long, n_known long, base_score double, score double, _rare array<long>", compute)
-                  .drop(text_col).withColumn("_row", F.monotonically_increasing_id()), "lm-parts")
-    rare = parts.select("_row", F.explode("_rare").alias("word")).join(words, "word", "left") \
-        .groupBy("_row").agg(F.count("n").alias("_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("_base"),
-                             F.sum(F.coalesce(F.log10((F.col("n") - discount) / size), F.lit(unknown))).alias("_score"))
-    added = {own: F.col(own) + F.coalesce(more, F.lit(0)) for own, more in
-             (("n_known", "_known"), ("base_score", "_base"), ("score", "_score"))}
-    return parts.drop("_rare").join(rare, "_row", "left").withColumns(added | {"train_tokens": F.lit(total).cast("long")}) \
-        .drop("_row", "_known", "_base", "_score")
+        held, tokens, numbers, size = [], [], Numbers(), 0
+        for batch in slices(batches):
+            start = 0
+            for at, text in enumerate(texts(batch.column(text_col)), 1):
+                tokens.append(np.array([*map(numbers.__getitem__, text.translate(LOWER).split()), numbers[END]], np.uint32))
+                size += len(tokens[-1])
+                if size >= BATCH_TOKENS:
+                    yield packed([*held, batch.slice(start, at - start).drop_columns([text_col])], tokens, numbers)
+                    held, tokens, numbers, size, start = [], [], Numbers(), 0, at
+            if start < batch.num_rows:
+                held.append(batch.slice(start).drop_columns([text_col]))
+        if tokens:
+            yield packed(held, tokens, numbers)
+
+    return docs.mapInArrow(run, "rows binary, marks binary, sizes binary, keys binary, tokens binary, n long, learned long") \
+        .withColumn("batch", F.monotonically_increasing_id())
+
+
+class Batch:
+    """A batch of texts; ``words`` has two places more than there are tokens."""
+
+    def __init__(self, row: dict):
+        self.keys = np.r_[np.uint64(0), np.frombuffer(row["keys"], np.uint64)]
+        self.sizes, self.marks = np.frombuffer(row["sizes"], np.int64), np.frombuffer(row["marks"], np.int8)
+        self.words = np.r_[np.frombuffer(row["tokens"], np.uint32).astype(np.int64), 0, 0]
+        self.ends = np.cumsum(self.sizes)
+        self.learned = np.repeat(self.marks & LEARNED > 0, self.sizes)
+
+    def followers(self) -> tuple[np.ndarray, np.ndarray]:
+        """The second and third word of each token's window; 0 beyond the text's end."""
+        second, third = self.words[1:-1].copy(), self.words[2:].copy()
+        second[self.ends - 1] = third[self.ends - 1] = 0
+        third[self.ends[self.sizes > 1] - 2] = 0
+        return second, third
+
+
+def distinct(first: np.ndarray, second: np.ndarray, third: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct window occurs first, in order of its words, and the number of every window."""
+    bits = int(words).bit_length()
+    pairs = first << bits | second
+    if 3 * bits > 63:
+        pairs = np.unique(pairs, return_inverse=True)[1]
+    return np.unique(pairs << bits | third, return_index=True, return_inverse=True)[1:]
+
+
+class Split:
+    """Words and pairs whose windows are dealt to many shards, with their counts in training texts."""
+
+    def __init__(self, found: DataFrame):
+        rows = found.orderBy("key").toPandas()
+        keys = rows["key"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(keys)
+        self.keys, self.counts = keys[order], rows["learned"].to_numpy(np.int64)[order]
+        self.known_words = int(((rows["size"] == 1) & (rows["learned"] > 0)).sum())
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Place of each key; -1 if it is not split."""
+        if not len(self.keys):
+            return np.full(len(keys), -1)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, at, -1)
+
+    def shards(self, first: np.ndarray, second: np.ndarray, third: np.ndarray, shards: int) -> np.ndarray:
+        """Shard of each window, given the keys of its words."""
+        out = mixed(first, first)
+        for more in (second, third):
+            wide = self.find(out) >= 0
+            out[wide] = mixed(out[wide], more[wide])
+        return (out % np.uint64(shards)).astype(np.int64)
+
+
+def prefix_counts(batches: DataFrame, wanted: Callable[[np.ndarray, np.ndarray, int], np.ndarray]) -> DataFrame:
+    """(key, size, n, learned): windows that begin with a word or a pair, where ``wanted``
+    (keys, windows, tokens of the batch) says so. A pair is only asked about if its first word is wanted."""
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            for row in part.to_pylist():
+                own = Batch(row)
+                first, second = own.words[:-2], own.followers()[0]
+                keys, size = mixed(own.keys, own.keys), len(own.keys)
+                n = np.bincount(first, minlength=size)
+                often = wanted(keys, n, len(first)) & (n > 0)
+                found = [(keys[often], np.full(often.sum(), 1), n[often], np.bincount(first[own.learned], minlength=size)[often])]
+                inside = often[first]
+                pairs, place, n = np.unique(first[inside] * size + second[inside], return_inverse=True, return_counts=True)
+                pair_keys = mixed(keys[pairs // size], own.keys[pairs % size])
+                often = wanted(pair_keys, n, len(first))
+                found.append((pair_keys[often], np.full(often.sum(), 2), n[often], np.bincount(place, own.learned[inside], len(pairs))[often].astype(np.int64)))
+                out = [np.concatenate(x) for x in zip(*found)]
+                yield pa.RecordBatch.from_arrays([pa.array(out[0].view(np.int64)), *map(pa.array, out[1:])], names=["key", "size", "n", "learned"])
+
+    return batches.select("sizes", "marks", "keys", "tokens").mapInArrow(run, "key long, size long, n long, learned long") \
+        .groupBy("key", "size").agg(F.sum("n").alias("n"), F.sum("learned").alias("learned"))
+
+
+def split_prefixes(batches: DataFrame, tokens: int) -> Split:
+    """What has ``least`` windows has half its share of them in batches where it has half that share or more."""
+    least = max(SPLIT_WINDOWS, tokens >> SPLIT_SHARE)
+    found = prefix_counts(batches, lambda _, n, size: 2 * n * tokens >= least * size).filter(F.col("n") * 2 >= least)
+    held = batches.sparkSession.sparkContext.broadcast(Split(found))
+    return Split(prefix_counts(batches, lambda keys, *_: held.value.find(keys) >= 0))
+
+
+def windows_by_shard(batches: DataFrame, split: Broadcast, shards: int) -> DataFrame:
+    """One row for each batch and shard: its distinct windows over the keys of their words, and their counts in training texts."""
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            for row in part.to_pylist():
+                own = Batch(row)
+                windows, place, order, starts = dealt(own, split.value, shards)
+                counts = np.bincount(place, own.learned, windows.shape[1]).astype(np.uint32)
+                for shard in np.flatnonzero(np.diff(starts)).tolist():
+                    mine = order[starts[shard]: starts[shard + 1]]
+                    used, numbers = np.unique(windows[:, mine], return_inverse=True)
+                    yield pa.RecordBatch.from_pylist([{"shard": shard, "batch": row["batch"], "keys": own.keys[used].tobytes(),
+                                                       "windows": numbers.astype(np.uint32).tobytes(), "counts": counts[mine].tobytes()}])
+            give_back_memory()
+
+    return batches.select("batch", "sizes", "marks", "keys", "tokens") \
+        .mapInArrow(run, "shard long, batch long, keys binary, windows binary, counts binary")
+
+
+def dealt(own: Batch, split: Split, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct windows of a batch, the window of each token, the windows in order of their shards, and where each shard starts."""
+    first, (second, third) = own.words[:-2], own.followers()
+    at, place = distinct(first, second, third, len(own.keys))
+    windows = np.stack([first[at], second[at], third[at]])
+    shard = split.shards(*own.keys[windows], shards)
+    order = np.argsort(shard, kind="stable")
+    return windows, place, order, np.searchsorted(shard[order], np.arange(shards + 1))
+
+
+def shard_trie(first: np.ndarray, second: np.ndarray, third: np.ndarray, n: np.ndarray, word_counts: np.ndarray,
+               pair_count: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> Trie:
+    """Trie of distinct windows in order, each seen ``n`` times."""
+    inside = second > 0
+    first, second, third, n = first[inside], second[inside], third[inside], n[inside]
+    new = np.r_[True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])][:len(first)]
+    pair = np.cumsum(new) - 1
+    a, b = first[new], second[new]
+    counts = pair_count(a, b, np.bincount(pair, n, len(a)))
+    seen, whole = counts > 0, (third > 0) & (n > 0)  # a split pair may be seen in other shards only
+    a, b, counts = a[seen], b[seen], counts[seen]
+    pair, third, n = (np.cumsum(seen) - 1)[pair[whole]], third[whole], n[whole]
+    return Trie(build(len(word_counts), [
+        (a, b, np.log10(counts / (word_counts[a] + PRIOR[0])), np.log10(PRIOR[1] / (counts + PRIOR[1]))),
+        (pair, third, np.log10(n / (counts[pair] + PRIOR[1])), np.zeros(len(pair)))]))
+
+
+def answers(windows: DataFrame, split: Broadcast) -> DataFrame:
+    """For each batch and shard the counts of first words, and three codes for each
+    window: the pair's share, its weight for shorter contexts, and the triple's share."""
+    def answer(group: pa.Table) -> pa.Table:
+        rows = group.to_pylist()
+        local = [np.frombuffer(r["keys"], np.uint64) for r in rows]
+        keys, numbers = np.unique(np.concatenate([[np.uint64(0)], *local]), return_inverse=True)
+        starts = np.cumsum([1, *map(len, local)])
+        asked = [numbers[start:][np.frombuffer(r["windows"], np.uint32).reshape(3, -1)] for start, r in zip(starts, rows)]
+        every = np.concatenate(asked, axis=1)
+        at, place = distinct(*every, len(keys))
+        first, second, third = every[:, at]
+        n = np.bincount(place, np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in rows]), len(at))
+        word_keys, held = mixed(keys, keys), split.value
+        word_counts, wide = np.bincount(first, n, len(keys)), held.find(word_keys)
+        known = int(np.count_nonzero(word_counts[wide < 0]))
+        word_counts[wide >= 0] = held.counts[wide[wide >= 0]]
+
+        def pair_count(a: np.ndarray, b: np.ndarray, counts: np.ndarray) -> np.ndarray:
+            wide = held.find(mixed(word_keys[a], keys[b]))
+            return np.where(wide >= 0, held.counts[wide] if len(held.counts) else 0, counts)
+
+        trie = shard_trie(first, second, third, n, word_counts, pair_count)
+        codes = np.full((3, len(at)), ABSENT, np.uint8)
+        codes[1] = 0
+        pair = trie.find(0, first, np.where(second > 0, second, -1))
+        triple = trie.find(1, pair, np.where(third > 0, third, -1))
+        codes[0, pair >= 0], codes[1, pair >= 0] = np.minimum(trie.chance[0][pair[pair >= 0]], ABSENT - 1), trie.back_off[0][pair[pair >= 0]]
+        codes[2, triple >= 0] = np.minimum(trie.chance[1][triple[triple >= 0]], ABSENT - 1)
+        ends = np.cumsum([x.shape[1] for x in asked])
+        out = [{"batch": r["batch"], "shard": r["shard"], "known": known, "codes": codes[:, place[end - x.shape[1]: end]].tobytes(),
+                "counts": word_counts[in_order(x[0])].astype(np.int64).tobytes()} for r, x, end in zip(rows, asked, ends)]
+        give_back_memory()
+        return pa.Table.from_pylist(out)
+
+    return windows.groupBy("shard").applyInArrow(answer, "batch long, shard long, known long, codes binary, counts binary")
+
+
+def in_order(first: np.ndarray) -> np.ndarray:
+    """The distinct first words of windows that are sorted by them."""
+    return first[np.r_[True, first[1:] != first[:-1]]]
+
+
+def token_chances(own: Batch, split: Split, shards: int, answered: list[dict], total: int, vocabulary: int) -> tuple[np.ndarray, ...]:
+    """For each token its count, and its probability alone and after the words before it."""
+    windows, place, order, starts = dealt(own, split, shards)
+    codes, counts = np.zeros((3, windows.shape[1]), np.uint8), np.zeros(len(own.keys))
+    for row in answered:
+        mine = order[starts[row["shard"]]: starts[row["shard"] + 1]]
+        codes[:, mine] = np.frombuffer(row["codes"], np.uint8).reshape(3, -1)
+        counts[in_order(windows[0, mine])] = np.frombuffer(row["counts"], np.int64)
+    words = own.words[:-2]
+    count = counts[words]
+    alone = (count + 1) / (total + vocabulary + 1)
+    pair_share, weight, triple_share = VALUES[codes][:, place]
+    inside = np.ones(len(words), bool)
+    inside[(own.ends - own.sizes)] = False
+    chance = alone.copy()
+    after = np.flatnonzero(inside)
+    chance[after] = pair_share[after - 1] + PRIOR[0] / (count[after - 1] + PRIOR[0]) * alone[after]
+    after = after[inside[after - 1]]
+    chance[after] = triple_share[after - 2] + weight[after - 2] * chance[after]
+    return count, alone, chance
+
+
+def score_texts(docs: DataFrame, training: DataFrame | Column, text_col: str = "text") -> DataFrame:
+    """``docs`` without their texts, with ``n_tokens``, ``n_known``, ``train_tokens``,
+    ``base_score`` (single words with one added to each count) and ``score`` (the
+    model). ``training`` is a table of texts, or a condition on ``docs``."""
+    spark, new = docs.sparkSession, StructType.fromDDL(SCORES)
+    docs = docs.select(*(c for c in docs.columns if c == text_col or c.lower() not in new.names))
+    mark = unused(docs, "_mark")
+    if isinstance(training, Column):
+        marked = docs.withColumn(mark, F.when(training, ASKED | LEARNED).otherwise(ASKED))
+    else:
+        marked = docs.withColumn(mark, F.lit(ASKED)).unionByName(training.select(text_col).withColumn(mark, F.lit(LEARNED)), allowMissingColumns=True)
+    batches = saved(read_texts(marked, text_col, mark), "texts-as-numbers")
+    tokens, total = batches.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("learned"), F.lit(0))).first()
+    shards = max(LEAST_SHARDS, tokens // SHARD_TOKENS)
+    prefixes = split_prefixes(batches, tokens)
+    split = spark.sparkContext.broadcast(prefixes)
+    answered = saved(answers(windows_by_shard(batches, split, shards), split), "window-chances")
+    known = answered.groupBy("shard").agg(F.max("known").alias("known")).agg(F.coalesce(F.sum("known"), F.lit(0))).first()[0]
+    vocabulary = known + prefixes.known_words
+    schema = StructType([*docs.drop(text_col).schema, *new])
+    types = to_arrow_schema(new)
+
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            for row in part.to_pylist():
+                own = Batch(row)
+                count, alone, chance = token_chances(own, split.value, shards, row["answers"], total, vocabulary)
+                starts = own.ends - own.sizes
+                made = [own.sizes, np.add.reduceat((count > 0).astype(np.int64), starts), np.full(len(starts), total),
+                        np.add.reduceat(np.log10(alone), starts), np.add.reduceat(np.log10(chance), starts)]
+                rows = pa.ipc.open_stream(row["rows"]).read_all()
+                for values, field in zip(made, types):
+                    rows = rows.append_column(field.name, pa.array(values, field.type))
+                yield from rows.filter(pa.array(own.marks & ASKED > 0)).drop_columns([mark]).to_batches()
+            give_back_memory()
+
+    gathered = answered.groupBy("batch").agg(F.collect_list(F.struct("shard", "codes", "counts")).alias("answers"))
+    return batches.join(gathered, "batch").select("rows", "sizes", "marks", "keys", "tokens", "answers").mapInArrow(run, schema)
 
 
 def held_out() -> Column:
@@ -191,6 +343,5 @@ def held_out() -> Column:
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score of every document under a model of six sevenths of them."""
-    docs = table(spark, folder, "documents").select("doc_id", "text")
-    return score_texts(docs.withColumn("held_out", held_out()), docs.filter(~held_out())).select(
-        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    docs = table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", held_out())
+    return score_texts(docs, ~F.col("held_out")).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
