@@ -215,13 +215,18 @@ def dealt(own: Batch, split: Split, shards: int) -> tuple[np.ndarray, np.ndarray
     return windows, place, order, np.searchsorted(shard[order], np.arange(shards + 1))
 
 
+def pairs_of(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where a new pair begins among windows in order, and the number of each window's pair."""
+    new = np.r_[True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])][:len(first)]
+    return new, np.cumsum(new) - 1
+
+
 def shard_trie(first: np.ndarray, second: np.ndarray, third: np.ndarray, n: np.ndarray, word_counts: np.ndarray,
                pair_count: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> Trie:
     """Trie of distinct windows in order, each seen ``n`` times."""
     inside = second > 0
     first, second, third, n = first[inside], second[inside], third[inside], n[inside]
-    new = np.r_[True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])][:len(first)]
-    pair = np.cumsum(new) - 1
+    new, pair = pairs_of(first, second)
     a, b = first[new], second[new]
     counts = pair_count(a, b, np.bincount(pair, n, len(a)))
     seen, whole = counts > 0, (third > 0) & (n > 0)  # a split pair may be seen in other shards only
@@ -257,7 +262,8 @@ def answers(windows: DataFrame, split: Broadcast) -> DataFrame:
         trie = shard_trie(first, second, third, n, word_counts, pair_count)
         codes = np.full((3, len(at)), ABSENT, np.uint8)
         codes[1] = 0
-        pair = trie.find(0, first, np.where(second > 0, second, -1))
+        new, pair = pairs_of(first, second)
+        pair = trie.find(0, first[new], np.where(second[new] > 0, second[new], -1))[pair]
         triple = trie.find(1, pair, np.where(third > 0, third, -1))
         codes[0, pair >= 0], codes[1, pair >= 0] = np.minimum(trie.chance[0][pair[pair >= 0]], ABSENT - 1), trie.back_off[0][pair[pair >= 0]]
         codes[2, triple >= 0] = np.minimum(trie.chance[1][triple[triple >= 0]], ABSENT - 1)

@@ -54,8 +54,15 @@ class Rising:
         """Position of the k-th one or zero of the high bits."""
         counts = self.ones if bit else self.zeros
         word = np.searchsorted(counts, k, "right") - 1
-        bits = np.unpackbits(self.highs[word].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little") == bit
-        return word * WORD + (np.cumsum(bits, axis=1, dtype=np.uint8) > (k - counts[word])[:, None]).argmax(axis=1)
+        left, place = k - counts[word], word * WORD
+        bits = self.highs[word] if bit else ~self.highs[word]
+        for width in (32, 16, 8, 4, 2, 1):  # keep the half that holds it
+            lower = np.bitwise_count(bits & np.uint64((1 << width) - 1))
+            above = left >= lower
+            left -= lower * above
+            place += above * width
+            bits = bits >> above * np.uint64(width)
+        return place
 
     def get(self, at: np.ndarray) -> np.ndarray:
         return ((self.select(at, 1) - at) << self.low_bits) | self.low(at).astype(np.int64)
@@ -65,10 +72,10 @@ class Rising:
         high, low = values >> self.low_bits, (values & ((1 << self.low_bits) - 1)).astype(np.uint64)
         start = np.where(high > 0, self.select(np.maximum(high - 1, 0), 0) - high + 1, 0)
         end = self.select(high, 0) - high
-        while (open_ := start < end).any():  # halve the places with the same high bits
-            middle = (start + end) // 2
-            below = open_ & (self.low(np.minimum(middle, self.size - 1)) < low)
-            start, end = np.where(below, middle + 1, start), np.where(open_ & ~below, middle, end)
+        while len(open_ := np.flatnonzero(start < end)):  # halve the places with the same high bits
+            middle = (start[open_] + end[open_]) // 2
+            below = self.low(middle) < low[open_]
+            start[open_[below]], end[open_[~below]] = middle[below] + 1, middle[~below]
         return start
 
 
