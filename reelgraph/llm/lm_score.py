@@ -29,6 +29,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ from reelgraph.llm.ngram_trie import STEPS, Trie, build
 from reelgraph.llm.rows import fold, give_back_memory, saved, slices, table, texts, unused
 
 #: Tokens of a batch (a longer text is a batch of its own) and, on average, of a shard.
-BATCH_TOKENS, SHARD_TOKENS = 1 << 21, 1 << 20
+BATCH_TOKENS, SHARD_TOKENS = 1 << 21, 1 << 21
 LEAST_SHARDS = 64
 #: Words and pairs are split beyond so many windows, and beyond one in 2**SPLIT_SHARE of all.
 SPLIT_WINDOWS, SPLIT_SHARE = 1 << 16, 17
@@ -63,6 +64,17 @@ class Numbers(dict):
         return number
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Numbers compressed byte by byte: the lowest bytes of all, then the next ones."""
+    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values.reshape(-1).view(np.uint8).reshape(-1, values.itemsize).T).tobytes())
+
+
+def unpacked(content: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    places = np.frombuffer(zstandard.ZstdDecompressor().decompress(content), np.uint8).reshape(size, -1)
+    return np.ascontiguousarray(places.T).reshape(-1).view(kind)
+
+
 def mixed(keys: np.ndarray, more: np.ndarray) -> np.ndarray:
     out = (keys ^ (more >> np.uint64(29))) * MIX + more
     return out ^ out >> np.uint64(32)
@@ -71,7 +83,7 @@ def mixed(keys: np.ndarray, more: np.ndarray) -> np.ndarray:
 def read_texts(docs: DataFrame, text_col: str, mark: str) -> DataFrame:
     """Batches of texts as word numbers. The other columns travel with them as an Arrow message."""
 
-    def packed(held: list[pa.RecordBatch], tokens: list[np.ndarray], numbers: Numbers) -> pa.RecordBatch:
+    def batch_row(held: list[pa.RecordBatch], tokens: list[np.ndarray], numbers: Numbers) -> pa.RecordBatch:
         rows = pa.Table.from_batches(held)
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, rows.schema) as writer:
@@ -79,7 +91,7 @@ def read_texts(docs: DataFrame, text_col: str, mark: str) -> DataFrame:
         marks, sizes = rows[mark].to_numpy().astype(np.int8), np.array([len(t) for t in tokens], np.int64)
         keys = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in numbers), np.uint64, len(numbers))
         row = {"rows": sink.getvalue().to_pybytes(), "marks": marks.tobytes(), "sizes": sizes.tobytes(), "keys": keys.tobytes(),
-               "tokens": np.concatenate(tokens).tobytes(), "n": int(sizes.sum()), "learned": int(sizes[marks & LEARNED > 0].sum())}
+               "tokens": packed(np.concatenate(tokens)), "n": int(sizes.sum()), "learned": int(sizes[marks & LEARNED > 0].sum())}
         return pa.RecordBatch.from_pylist([row])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,12 +102,12 @@ def read_texts(docs: DataFrame, text_col: str, mark: str) -> DataFrame:
                 tokens.append(np.array([*map(numbers.__getitem__, text.translate(LOWER).split()), numbers[END]], np.uint32))
                 size += len(tokens[-1])
                 if size >= BATCH_TOKENS:
-                    yield packed([*held, batch.slice(start, at - start).drop_columns([text_col])], tokens, numbers)
+                    yield batch_row([*held, batch.slice(start, at - start).drop_columns([text_col])], tokens, numbers)
                     held, tokens, numbers, size, start = [], [], Numbers(), 0, at
             if start < batch.num_rows:
                 held.append(batch.slice(start).drop_columns([text_col]))
         if tokens:
-            yield packed(held, tokens, numbers)
+            yield batch_row(held, tokens, numbers)
 
     return docs.mapInArrow(run, "rows binary, marks binary, sizes binary, keys binary, tokens binary, n long, learned long") \
         .withColumn("batch", F.monotonically_increasing_id())
@@ -107,7 +119,7 @@ class Batch:
     def __init__(self, row: dict):
         self.keys = np.r_[np.uint64(0), np.frombuffer(row["keys"], np.uint64)]
         self.sizes, self.marks = np.frombuffer(row["sizes"], np.int64), np.frombuffer(row["marks"], np.int8)
-        self.words = np.r_[np.frombuffer(row["tokens"], np.uint32).astype(np.int64), 0, 0]
+        self.words = np.concatenate([unpacked(row["tokens"], np.uint32).view(np.int32), np.zeros(2, np.int32)])
         self.ends = np.cumsum(self.sizes)
         self.learned = np.repeat(self.marks & LEARNED > 0, self.sizes)
 
@@ -122,7 +134,7 @@ class Batch:
 def distinct(first: np.ndarray, second: np.ndarray, third: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Where each distinct window occurs first, in order of its words, and the number of every window."""
     bits = int(words).bit_length()
-    pairs = first << bits | second
+    pairs = first.astype(np.int64) << bits | second
     if 3 * bits > 63:
         pairs = np.unique(pairs, return_inverse=True)[1]
     return np.unique(pairs << bits | third, return_index=True, return_inverse=True)[1:]
@@ -145,12 +157,14 @@ class Split:
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, at, -1)
 
-    def shards(self, first: np.ndarray, second: np.ndarray, third: np.ndarray, shards: int) -> np.ndarray:
-        """Shard of each window, given the keys of its words."""
-        out = mixed(first, first)
-        for more in (second, third):
-            wide = self.find(out) >= 0
-            out[wide] = mixed(out[wide], more[wide])
+    def shards(self, keys: np.ndarray, windows: np.ndarray, shards: int) -> np.ndarray:
+        """Shard of each window of words with these keys."""
+        out = mixed(keys, keys)
+        wide = (self.find(out) >= 0)[windows[0]]
+        out = out[windows[0]]
+        for more in windows[1:]:
+            out[wide] = mixed(out[wide], keys[more[wide]])
+            wide[wide] = self.find(out[wide]) >= 0
         return (out % np.uint64(shards)).astype(np.int64)
 
 
@@ -167,7 +181,7 @@ def prefix_counts(batches: DataFrame, wanted: Callable[[np.ndarray, np.ndarray,
                 often = wanted(keys, n, len(first)) & (n > 0)
                 found = [(keys[often], np.full(often.sum(), 1), n[often], np.bincount(first[own.learned], minlength=size)[often])]
                 inside = often[first]
-                pairs, place, n = np.unique(first[inside] * size + second[inside], return_inverse=True, return_counts=True)
+                pairs, place, n = np.unique(first[inside].astype(np.int64) * size + second[inside], return_inverse=True, return_counts=True)
                 pair_keys = mixed(keys[pairs // size], own.keys[pairs % size])
                 often = wanted(pair_keys, n, len(first))
                 found.append((pair_keys[often], np.full(often.sum(), 2), n[often], np.bincount(place, own.learned[inside], len(pairs))[often].astype(np.int64)))
@@ -197,8 +211,11 @@ def windows_by_shard(batches: DataFrame, split: Broadcast, shards: int) -> DataF
                 for shard in np.flatnonzero(np.diff(starts)).tolist():
                     mine = order[starts[shard]: starts[shard + 1]]
                     used, numbers = np.unique(windows[:, mine], return_inverse=True)
-                    yield pa.RecordBatch.from_pylist([{"shard": shard, "batch": row["batch"], "keys": own.keys[used].tobytes(),
-                                                       "windows": numbers.astype(np.uint32).tobytes(), "counts": counts[mine].tobytes()}])
+                    by_key = np.argsort(own.keys[used])
+                    rank = np.empty(len(used), np.uint32)
+                    rank[by_key] = np.arange(len(used))
+                    yield pa.RecordBatch.from_pylist([{"shard": shard, "batch": row["batch"], "keys": packed(np.diff(own.keys[used[by_key]], prepend=np.uint64(0))),
+                                                       "windows": packed(rank[numbers]), "counts": packed(counts[mine])}])
             give_back_memory()
 
     return batches.select("batch", "sizes", "marks", "keys", "tokens") \
@@ -210,7 +227,7 @@ def dealt(own: Batch, split: Split, shards: int) -> tuple[np.ndarray, np.ndarray
     first, (second, third) = own.words[:-2], own.followers()
     at, place = distinct(first, second, third, len(own.keys))
     windows = np.stack([first[at], second[at], third[at]])
-    shard = split.shards(*own.keys[windows], shards)
+    shard = split.shards(own.keys, windows, shards)
     order = np.argsort(shard, kind="stable")
     return windows, place, order, np.searchsorted(shard[order], np.arange(shards + 1))
 
@@ -242,14 +259,14 @@ def answers(windows: DataFrame, split: Broadcast) -> DataFrame:
     window: the pair's share, its weight for shorter contexts, and the triple's share."""
     def answer(group: pa.Table) -> pa.Table:
         rows = group.to_pylist()
-        local = [np.frombuffer(r["keys"], np.uint64) for r in rows]
+        local = [np.cumsum(unpacked(r["keys"], np.uint64), dtype=np.uint64) for r in rows]
         keys, numbers = np.unique(np.concatenate([[np.uint64(0)], *local]), return_inverse=True)
-        starts = np.cumsum([1, *map(len, local)])
-        asked = [numbers[start:][np.frombuffer(r["windows"], np.uint32).reshape(3, -1)] for start, r in zip(starts, rows)]
+        numbers, starts = numbers.astype(np.int32), np.cumsum([1, *map(len, local)])
+        asked = [numbers[start:][unpacked(r["windows"], np.uint32).reshape(3, -1)] for start, r in zip(starts, rows)]
         every = np.concatenate(asked, axis=1)
         at, place = distinct(*every, len(keys))
         first, second, third = every[:, at]
-        n = np.bincount(place, np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in rows]), len(at))
+        n = np.bincount(place, np.concatenate([unpacked(r["counts"], np.uint32) for r in rows]), len(at))
         word_keys, held = mixed(keys, keys), split.value
         word_counts, wide = np.bincount(first, n, len(keys)), held.find(word_keys)
         known = int(np.count_nonzero(word_counts[wide < 0]))
@@ -268,8 +285,8 @@ def answers(windows: DataFrame, split: Broadcast) -> DataFrame:
         codes[0, pair >= 0], codes[1, pair >= 0] = np.minimum(trie.chance[0][pair[pair >= 0]], ABSENT - 1), trie.back_off[0][pair[pair >= 0]]
         codes[2, triple >= 0] = np.minimum(trie.chance[1][triple[triple >= 0]], ABSENT - 1)
         ends = np.cumsum([x.shape[1] for x in asked])
-        out = [{"batch": r["batch"], "shard": r["shard"], "known": known, "codes": codes[:, place[end - x.shape[1]: end]].tobytes(),
-                "counts": word_counts[in_order(x[0])].astype(np.int64).tobytes()} for r, x, end in zip(rows, asked, ends)]
+        out = [{"batch": r["batch"], "shard": r["shard"], "known": known, "codes": packed(codes[:, place[end - x.shape[1]: end]]),
+                "counts": packed(word_counts[in_order(x[0])].astype(np.int64))} for r, x, end in zip(rows, asked, ends)]
         give_back_memory()
         return pa.Table.from_pylist(out)
 
@@ -287,8 +304,8 @@ def token_chances(own: Batch, split: Split, shards: int, answered: list[dict], t
     codes, counts = np.zeros((3, windows.shape[1]), np.uint8), np.zeros(len(own.keys))
     for row in answered:
         mine = order[starts[row["shard"]]: starts[row["shard"] + 1]]
-        codes[:, mine] = np.frombuffer(row["codes"], np.uint8).reshape(3, -1)
-        counts[in_order(windows[0, mine])] = np.frombuffer(row["counts"], np.int64)
+        codes[:, mine] = unpacked(row["codes"], np.uint8).reshape(3, -1)
+        counts[in_order(windows[0, mine])] = unpacked(row["counts"], np.int64)
     words = own.words[:-2]
     count = counts[words]
     alone = (count + 1) / (total + vocabulary + 1)
