@@ -84,7 +84,7 @@ def build(vocabulary: int, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray
     level below, ascending), words, and log10 probabilities and back-off weights."""
     arrays, below = {"levels": np.array([vocabulary, len(levels)])}, vocabulary
     for k, (context, word, chance, back_off) in enumerate(levels):
-        arrays |= Rising.code(context * vocabulary + word, below * vocabulary, f"{k}.words")
+        arrays |= Rising.code(context.astype(np.int64) * vocabulary + word, below * vocabulary, f"{k}.words")
         arrays |= Rising.code(np.searchsorted(context, np.arange(below + 1)), len(context) + 1, f"{k}.starts")
         arrays |= {f"{k}.chance": quantised(chance), f"{k}.back_off": quantised(back_off)}
         below = len(context)
@@ -124,7 +124,7 @@ class Trie:
         sequence = self.words[level]
         if not len(asked) or not sequence.size:
             return out
-        context, word = context[asked], word[asked]
+        context, word = context[asked].astype(np.int64), word[asked]
         wanted = context * self.vocabulary + word
         at = sequence.successor(wanted)
         inside = at < self.starts[level].get(context + 1)

@@ -2,10 +2,12 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from reelgraph.llm import lm_score
+from reelgraph.llm.ngram_trie import Trie, build
 
 AFTER_ONE, AFTER_TWO = lm_score.PRIOR
 
@@ -46,3 +48,11 @@ def test_scores_equal_a_plain_model(spark, monkeypatch, split_windows, batch_tok
         assert (row.n_tokens, row.n_known, row.train_tokens) == (n_tokens, n_known, total)
         # Stored probabilities are rounded to 1/32 of a decade.
         assert abs(row.score - score) <= n_tokens / lm_score.STEPS / 2 + 1e-9
+
+
+def test_tries_take_large_vocabularies():
+    size = 100_000
+    context, word = np.arange(size, dtype=np.int32), np.arange(size, dtype=np.int32)[::-1]
+    trie = Trie(build(size, [(context, word, np.full(size, -1.0), np.zeros(size))]))
+    assert (trie.find(0, context, word) == context).all()
+    assert (trie.find(0, context, (word + 1) % size) == -1).all()
