@@ -41,7 +41,7 @@ from reelgraph.llm.ngram_trie import STEPS, Trie, build
 from reelgraph.llm.rows import fold, give_back_memory, saved, slices, table, texts, unused
 
 #: Tokens of a batch (a longer text is a batch of its own) and, on average, of a shard.
-BATCH_TOKENS, SHARD_TOKENS = 1 << 21, 1 << 21
+BATCH_TOKENS, SHARD_TOKENS = 3 << 19, 1 << 21
 LEAST_SHARDS = 64
 #: Words and pairs are split beyond so many windows, and beyond one in 2**SPLIT_SHARE of all.
 SPLIT_WINDOWS, SPLIT_SHARE = 1 << 16, 17
@@ -113,6 +113,14 @@ def read_texts(docs: DataFrame, text_col: str, mark: str) -> DataFrame:
         .withColumn("batch", F.monotonically_increasing_id())
 
 
+def single_rows(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One row at a time, as each is large; memory of the one before goes back to the system."""
+    for part in parts:
+        for at in range(part.num_rows):
+            yield part.slice(at, 1).to_pylist()[0]
+            give_back_memory()
+
+
 class Batch:
     """A batch of texts; ``words`` has two places more than there are tokens."""
 
@@ -172,21 +180,20 @@ def prefix_counts(batches: DataFrame, wanted: Callable[[np.ndarray, np.ndarray,
     """(key, size, n, learned): windows that begin with a word or a pair, where ``wanted``
     (keys, windows, tokens of the batch) says so. A pair is only asked about if its first word is wanted."""
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            for row in part.to_pylist():
-                own = Batch(row)
-                first, second = own.words[:-2], own.followers()[0]
-                keys, size = mixed(own.keys, own.keys), len(own.keys)
-                n = np.bincount(first, minlength=size)
-                often = wanted(keys, n, len(first)) & (n > 0)
-                found = [(keys[often], np.full(often.sum(), 1), n[often], np.bincount(first[own.learned], minlength=size)[often])]
-                inside = often[first]
-                pairs, place, n = np.unique(first[inside].astype(np.int64) * size + second[inside], return_inverse=True, return_counts=True)
-                pair_keys = mixed(keys[pairs // size], own.keys[pairs % size])
-                often = wanted(pair_keys, n, len(first))
-                found.append((pair_keys[often], np.full(often.sum(), 2), n[often], np.bincount(place, own.learned[inside], len(pairs))[often].astype(np.int64)))
-                out = [np.concatenate(x) for x in zip(*found)]
-                yield pa.RecordBatch.from_arrays([pa.array(out[0].view(np.int64)), *map(pa.array, out[1:])], names=["key", "size", "n", "learned"])
+        for row in single_rows(parts):
+            own = Batch(row)
+            first, second = own.words[:-2], own.followers()[0]
+            keys, size = mixed(own.keys, own.keys), len(own.keys)
+            n = np.bincount(first, minlength=size)
+            often = wanted(keys, n, len(first)) & (n > 0)
+            found = [(keys[often], np.full(often.sum(), 1), n[often], np.bincount(first[own.learned], minlength=size)[often])]
+            inside = often[first]
+            pairs, place, n = np.unique(first[inside].astype(np.int64) * size + second[inside], return_inverse=True, return_counts=True)
+            pair_keys = mixed(keys[pairs // size], own.keys[pairs % size])
+            often = wanted(pair_keys, n, len(first))
+            found.append((pair_keys[often], np.full(often.sum(), 2), n[often], np.bincount(place, own.learned[inside], len(pairs))[often].astype(np.int64)))
+            out = [np.concatenate(x) for x in zip(*found)]
+            yield pa.RecordBatch.from_arrays([pa.array(out[0].view(np.int64)), *map(pa.array, out[1:])], names=["key", "size", "n", "learned"])
 
     return batches.select("sizes", "marks", "keys", "tokens").mapInArrow(run, "key long, size long, n long, learned long") \
         .groupBy("key", "size").agg(F.sum("n").alias("n"), F.sum("learned").alias("learned"))
@@ -202,21 +209,23 @@ def split_prefixes(batches: DataFrame, tokens: int) -> Split:
 
 def windows_by_shard(batches: DataFrame, split: Broadcast, shards: int) -> DataFrame:
     """One row for each batch and shard: its distinct windows over the keys of their words, and their counts in training texts."""
+    def deal(row: dict) -> Iterator[pa.RecordBatch]:
+        own = Batch(row)
+        windows, place, order, starts = dealt(own, split.value, shards)
+        counts = np.bincount(place, own.learned, windows.shape[1]).astype(np.uint32)
+        del place
+        for shard in np.flatnonzero(np.diff(starts)).tolist():
+            mine = order[starts[shard]: starts[shard + 1]]
+            used, numbers = np.unique(windows[:, mine], return_inverse=True)
+            by_key = np.argsort(own.keys[used])
+            rank = np.empty(len(used), np.uint32)
+            rank[by_key] = np.arange(len(used))
+            yield pa.RecordBatch.from_pylist([{"shard": shard, "batch": row["batch"], "windows": packed(rank[numbers]), "counts": packed(counts[mine]),
+                                               "keys": packed(np.diff(own.keys[used[by_key]], prepend=np.uint64(0)))}]).select(["shard", "batch", "keys", "windows", "counts"])
+
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            for row in part.to_pylist():
-                own = Batch(row)
-                windows, place, order, starts = dealt(own, split.value, shards)
-                counts = np.bincount(place, own.learned, windows.shape[1]).astype(np.uint32)
-                for shard in np.flatnonzero(np.diff(starts)).tolist():
-                    mine = order[starts[shard]: starts[shard + 1]]
-                    used, numbers = np.unique(windows[:, mine], return_inverse=True)
-                    by_key = np.argsort(own.keys[used])
-                    rank = np.empty(len(used), np.uint32)
-                    rank[by_key] = np.arange(len(used))
-                    yield pa.RecordBatch.from_pylist([{"shard": shard, "batch": row["batch"], "keys": packed(np.diff(own.keys[used[by_key]], prepend=np.uint64(0))),
-                                                       "windows": packed(rank[numbers]), "counts": packed(counts[mine])}])
-            give_back_memory()
+        for row in single_rows(parts):
+            yield from deal(row)
 
     return batches.select("batch", "sizes", "marks", "keys", "tokens") \
         .mapInArrow(run, "shard long, batch long, keys binary, windows binary, counts binary")
@@ -342,19 +351,20 @@ def score_texts(docs: DataFrame, training: DataFrame | Column, text_col: str = "
     schema = StructType([*docs.drop(text_col).schema, *new])
     types = to_arrow_schema(new)
 
+    def scored(row: dict) -> list[pa.RecordBatch]:
+        own = Batch(row)
+        count, alone, chance = token_chances(own, split.value, shards, row["answers"], total, vocabulary)
+        starts = own.ends - own.sizes
+        made = [own.sizes, np.add.reduceat((count > 0).astype(np.int64), starts), np.full(len(starts), total),
+                np.add.reduceat(np.log10(alone), starts), np.add.reduceat(np.log10(chance), starts)]
+        rows = pa.ipc.open_stream(row["rows"]).read_all()
+        for values, field in zip(made, types):
+            rows = rows.append_column(field.name, pa.array(values, field.type))
+        return rows.filter(pa.array(own.marks & ASKED > 0)).drop_columns([mark]).to_batches()
+
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            for row in part.to_pylist():
-                own = Batch(row)
-                count, alone, chance = token_chances(own, split.value, shards, row["answers"], total, vocabulary)
-                starts = own.ends - own.sizes
-                made = [own.sizes, np.add.reduceat((count > 0).astype(np.int64), starts), np.full(len(starts), total),
-                        np.add.reduceat(np.log10(alone), starts), np.add.reduceat(np.log10(chance), starts)]
-                rows = pa.ipc.open_stream(row["rows"]).read_all()
-                for values, field in zip(made, types):
-                    rows = rows.append_column(field.name, pa.array(values, field.type))
-                yield from rows.filter(pa.array(own.marks & ASKED > 0)).drop_columns([mark]).to_batches()
-            give_back_memory()
+        for row in single_rows(parts):
+            yield from scored(row)
 
     gathered = answered.groupBy("batch").agg(F.collect_list(F.struct("shard", "codes", "counts")).alias("answers"))
     return batches.join(gathered, "batch").select("rows", "sizes", "marks", "keys", "tokens", "answers").mapInArrow(run, schema)
