@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 
 from reelgraph.operators import network
+from reelgraph.session import checkpoint_root
+from reelgraph.sinks.bundle import exists, list_dirs
 
 # A hub (1) joined to a ring, a triangle 10-11-12 hanging off the hub,
 # a separate component, a duplicate edge, a self-loop and an isolated vertex.
@@ -86,6 +88,29 @@ def test_pagerank_matches_dense_iteration(spark):
         assert got[v] == pytest.approx(x[idx[v]], rel=1e-6)
 
 
+def test_rounds_leave_one_table(spark):
+    rounds = network.Rounds()
+    table = spark.range(5).toDF("n")
+    for _ in range(6):
+        before = dict(rounds.paths)
+        table = rounds.keep("numbers", table.selectExpr("n + 1 AS n"))
+        assert not any(exists(spark, p) for p in before.values())
+    assert sorted(r.n for r in table.collect()) == [6, 7, 8, 9, 10]
+
+
+def test_pagerank_disk_does_not_grow_with_rounds(spark):
+    def tables():
+        return set(list_dirs(spark, checkpoint_root(spark)))
+
+    df = spark.createDataFrame([(i, 100 + i * j % 7) for i in range(20) for j in range(3)], "left bigint, right bigint")
+    grown = []
+    for tol in (1e-1, 1e-3):
+        before = tables()
+        network.bipartite_pagerank(df, tol=tol)
+        grown.append(len(tables() - before))
+    assert grown[0] == grown[1]
+
+
 def test_triangle_counts(spark):
     got = {r.vertex: (r.degree, r.triangles) for r in network.triangle_counts(edge_df(spark, EDGES)).collect()}
     adj = adjacency(EDGES)
