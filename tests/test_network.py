@@ -135,6 +135,36 @@ def test_core_numbers(spark):
     assert got == core
 
 
+def test_core_numbers_from_few_edges(spark):
+    # A dense middle with a long fringe, which falls one vertex after another.
+    draw = random.Random(3)
+    edges = [(a, b) for a in range(12) for b in range(a) if draw.random() < 0.7]
+    edges += [(i, i + 1) for i in range(11, 24)] + [(i, i + 2) for i in range(11, 23)] + [(0, i) for i in range(12, 20)]
+    whole, picked = ({r.vertex: r.core for r in network.core_numbers(edge_df(spark, edges), few=n).collect()} for n in (1000, 4))
+    adj, core, k = {v: set(ns) for v, ns in adjacency(edges).items()}, {}, 0
+    while adj:
+        v = min(adj, key=lambda x: len(adj[x]))
+        k = max(k, len(adj[v]))
+        core[v] = k
+        for w in adj.pop(v):
+            adj[w].discard(v)
+    assert whole == picked == core
+
+
+def test_placed_edges_are_not_sorted_again(spark):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    edges = network.place_edges(edge_df(spark, EDGES), "src")
+    edges.edges.count()
+    spark.conf.set(limit, "-1")
+    plan = edges.join(spark.range(30).withColumnRenamed("id", "src"))._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set(limit, before)
+    edges.release()
+    assert "SortMergeJoin" in plan
+    between = plan.split("SortMergeJoin")[1].split("InMemoryTableScan")[0]
+    assert "Sort [" not in between and "Exchange" not in between
+
+
 def test_label_propagation_stays_within_components(spark):
     labels = {r.vertex: r.label for r in network.label_propagation(edge_df(spark, EDGES, weight=True)).collect()}
     adj = adjacency(EDGES)
