@@ -56,3 +56,15 @@ def test_top_k_per_genre_limits_before_shuffle(spark, folder):
     partial = plan.index("row_number(), 10, Partial")
     assert plan.index("Exchange hashpartitioning(genre") < partial
     assert "row_number(), 10, Final" in plan
+
+
+def test_career_spans_count_movies_without_their_ids(spark, tmp_path):
+    # Made-up rows: one movie is listed with two years, one without any.
+    titles = [("tt0000001", "1990"), ("tt1", "1980"), ("tt0000002", "2001"), ("tt0000003", "\\N")]
+    credits = [("tt0000001", "nm0000001", "actor"), ("tt0000001", "nm0000001", "director"), ("tt0000002", "nm0000001", "self"),
+               ("tt0000003", "nm0000001", "actor"), ("tt0000003", "nm0000002", "actor"), ("tt0000002", "nm0000003", "writer")]
+    spark.createDataFrame(titles, "tconst string, startYear string").write.parquet(str(tmp_path / "title_basics.parquet"))
+    spark.createDataFrame(credits, "tconst string, nconst string, category string").write.parquet(str(tmp_path / "title_principals.parquet"))
+    spans = analytics.career_spans(spark, str(tmp_path))
+    assert sorted(map(tuple, spans.collect())) == [(200000001, 1980, 2001, 2, 21), (200000003, 2001, 2001, 1, 0)]
+    assert "distinct" not in plan_of(spans)
