@@ -20,7 +20,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from reelgraph.session import materialised as _cut
@@ -327,27 +327,45 @@ def label_propagation(edges: DataFrame) -> DataFrame:
     pseudo-random half of the vertices may do so, since two neighbours that move
     at once could swap labels for ever; a vertex moving alone always adds to the
     weight of edges inside communities. Runs until no vertex wants to move.
-    Deterministic: the halves follow from vertex ids and round numbers."""
+    Deterministic: the halves follow from vertex ids and round numbers.
+
+    The neighbours' votes are kept, summed by label. A round only sends those of
+    vertices that moved, so all rounds together send about as many as the first."""
     w = edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), "weight") \
         .filter(F.col("a") != F.col("b")).groupBy("a", "b").agg(F.sum("weight").alias("w"))
-    both = place_edges(_cut(w.select(F.col("a").alias("u"), F.col("b").alias("v"), "w").unionByName(
-        w.select(F.col("b").alias("u"), F.col("a").alias("v"), "w"))), "v")
-    labels = _cut(both.edges.select("u").distinct().select("u", F.col("u").alias("label")))
-    step, rounds = 0, Rounds()
+    rounds = Rounds()
+    pairs = rounds.keep("pairs", w)
+    both = place_edges(pairs.select(F.col("a").alias("u"), F.col("b").alias("v"), "w").unionByName(
+        pairs.select(F.col("b").alias("u"), F.col("a").alias("v"), "w")), "v")
+    # A vertex's own label has ``own`` = 1, also where no neighbour votes for it.
+    votes = both.edges.select("u", F.col("v").alias("label"), F.col("w").alias("score"), F.lit(0).cast("bigint").alias("own")) \
+        .unionByName(both.edges.select("u").distinct().select("u", F.col("u").alias("label"), F.lit(0).cast("bigint").alias("score"),
+                                                              F.lit(1).cast("bigint").alias("own")))
+    step = 0
     while True:
         step += 1
-        votes = both.join(labels.select(F.col("u").alias("v"), "label")).select("u", "label", "w", F.lit(False).alias("own")) \
-            .unionByName(labels.select("u", "label", F.lit(0).cast("bigint").alias("w"), F.lit(True).alias("own")))
-        tally = votes.groupBy("u", "label").agg(F.sum("w").alias("score"), F.max("own").alias("own"))
-        choice = tally.groupBy("u").agg(
+        choice = votes.groupBy("u").agg(
             F.max(F.struct("score", (-F.col("label")).alias("neg"))).alias("best"),
-            F.max(F.when(F.col("own"), F.struct("score", "label"))).alias("mine"))
-        wants = F.col("best.score") > F.col("mine.score")
+            F.max(F.when(F.col("own") > 0, F.struct("score", "label"))).alias("mine"))
         may = F.pmod(F.xxhash64("u", F.lit(step)), F.lit(2)) == 0
-        obs = Observation(f"labels-{uuid.uuid4().hex[:8]}")
-        labels = rounds.keep("labels", choice.select("u", F.when(wants & may, -F.col("best.neg")).otherwise(F.col("mine.label")).alias("label"),
-                                                     wants.alias("wants")).observe(obs, F.count_if("wants").alias("n"))).drop("wants")
-        if obs.get["n"] == 0:
+        wishes, n = rounds.counted("wishes", choice.filter("best.score > mine.score").select(
+            "u", F.col("mine.label").alias("old"), (-F.col("best.neg")).alias("new"), may.alias("may")))
+        if n == 0:
             break
+        votes = rounds.keep("votes", votes.unionByName(_moved_votes(both, wishes.filter("may").drop("may")))
+                            .groupBy("u", "label").agg(F.sum("score").alias("score"), F.sum("own").alias("own"))
+                            .filter("score <> 0 OR own <> 0"))
+    labels = rounds.keep("labels", votes.filter("own > 0").select(F.col("u").alias("vertex"), "label"))
     both.release()
-    return labels.withColumnRenamed("u", "vertex")
+    return labels
+
+
+def _moved_votes(both: PlacedEdges, moved: DataFrame) -> DataFrame:
+    """What the votes change by when the vertices ``u`` of ``moved`` go from label ``old`` to ``new``."""
+    def change(score: Column, own: Column) -> Column:
+        return F.inline(F.array(*[F.struct(F.col(label).alias("label"), (sign * score).alias("score"), (sign * own).alias("own"))
+                                  for label, sign in (("old", -1), ("new", 1))]))
+
+    none, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    return both.join(moved.withColumnRenamed("u", "v")).select("u", change(F.col("w"), none)) \
+        .unionByName(moved.select("u", change(none, one)))

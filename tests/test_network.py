@@ -178,3 +178,21 @@ def test_label_propagation_is_deterministic(spark):
     shuffled = edge_df(spark, list(reversed(EDGES)), weight=True).repartition(3)
     second = {r.vertex: r.label for r in network.label_propagation(shuffled).collect()}
     assert first == second
+
+
+def test_label_propagation_sends_only_moved_votes(spark, monkeypatch):
+    """Four groups of eight: once they agree on labels, few sums of votes are left of their many edges."""
+    kept, keep = [], network.Rounds.keep
+
+    def noted(self, name, df):
+        out = keep(self, name, df)
+        kept.append((name, out.count()))
+        return out
+
+    monkeypatch.setattr(network.Rounds, "keep", noted)
+    groups = [range(g, g + 8) for g in (10, 30, 50, 70)]
+    edges = [e for g in groups for e in itertools.combinations(g, 2)]
+    labels = {r.vertex: r.label for r in network.label_propagation(edge_df(spark, edges, weight=True)).collect()}
+    assert all(labels[v] in g for g in groups for v in g)
+    votes = [n for name, n in kept if name == "votes"]
+    assert votes and votes[-1] <= len(edges)  # 224 votes at first, one for each end of an edge
