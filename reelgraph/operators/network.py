@@ -115,13 +115,27 @@ def _both_ways(e: DataFrame) -> DataFrame:
         e.select(F.col("b").alias("u"), F.col("a").alias("v")))
 
 
+def _with_vertex(edges: DataFrame, count: int, known: DataFrame) -> DataFrame:
+    """``edges`` (u, v) with the columns of ``u`` in ``known``, which has a row for
+    each ``u`` with the number ``n`` of its edges.
+
+    Vertices with more than a quarter of an average partition's edges number fewer
+    than four per partition. Their rows are copied to wherever their edges are; a
+    shuffle would bring together and sort millions of edges of one vertex, packed too
+    small for adaptive execution to see that they need to be split."""
+    share = count // (4 * _partitions(edges)) + 1
+    hubs = F.broadcast(known.filter(F.col("n") > share))
+    few = edges.join(hubs.select("u"), "u", "left_anti").join(known.filter(F.col("n") <= share), "u")
+    return edges.join(hubs, "u").unionByName(few).drop("n")
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component) with component = smallest vertex id of its component.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014):
     each round only relinks vertices to smaller neighbours, and the edge
     set converges to stars centred on each component's minimum in
-    O(log^2 n) rounds. Isolated vertices are their own component."""
+    O(log^2 n) rounds. No task gathers the edges of such a centre. Isolated vertices are their own component."""
     obs0 = Observation(f"stars-{uuid.uuid4().hex[:8]}")
     rounds, step = Rounds(), 0
     e = rounds.keep("edges-0", undirected(edges).observe(obs0, F.count(F.lit(1)).alias("n")))
@@ -130,15 +144,15 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         step += 1
         # Large star: link every larger neighbour of u to the minimum of u's neighbourhood.
         both = _both_ways(e)
-        m = rounds.keep("smallest", both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
-        large = both.join(m, "u").filter(F.col("v") > F.col("u")) \
+        m = rounds.keep("smallest", both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count(F.lit(1)).alias("n")))
+        large = _with_vertex(both, 2 * edges_now, m).filter(F.col("v") > F.col("u")) \
             .select(F.least("v", "m").alias("a"), F.greatest("v", "m").alias("b")) \
             .filter(F.col("a") != F.col("b")).distinct()
-        large = rounds.keep("large-star", large)
+        large, n_large = rounds.counted("large-star", large)
         # Small star: link u and its smaller neighbours to the smallest of them.
         down = _both_ways(large).filter(F.col("v") < F.col("u"))
-        m2 = rounds.keep("smaller", down.groupBy("u").agg(F.min("v").alias("m")))
-        small = down.join(m2, "u").select(F.col("v").alias("x"), "m") \
+        m2 = rounds.keep("smaller", down.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n")))
+        small = _with_vertex(down, n_large, m2).select(F.col("v").alias("x"), "m") \
             .unionByName(m2.select(F.col("u").alias("x"), "m")) \
             .select(F.least("x", "m").alias("a"), F.greatest("x", "m").alias("b")) \
             .filter(F.col("a") != F.col("b")).distinct()

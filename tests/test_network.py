@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelgraph.operators import network
 from reelgraph.session import checkpoint_root
@@ -196,3 +197,14 @@ def test_label_propagation_sends_only_moved_votes(spark, monkeypatch):
     assert all(labels[v] in g for g in groups for v in g)
     votes = [n for name, n in kept if name == "votes"]
     assert votes and votes[-1] <= len(edges)  # 224 votes at first, one for each end of an edge
+
+
+def test_edges_of_a_hub_are_not_gathered(spark):
+    """The centre's edges stay in the partitions they are in when its row is added."""
+    edges = spark.range(2, 4002, numPartitions=4).selectExpr("1L AS u", "id AS v").unionByName(
+        spark.range(2, 4002, numPartitions=4).selectExpr("id AS u", "1L AS v"))
+    known = edges.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+    out = network._with_vertex(edges, 8000, known)
+    assert out.count() == 8000 and out.filter("u = 1 AND m = 2").count() == 4000
+    parts = out.filter("u = 1").groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) >= 4 and max(r["count"] for r in parts) <= 1000
